@@ -155,15 +155,19 @@ def box_stats(long: DataFrame, keys: Sequence[str], value: str = "value") -> Dat
     iqr = F.col("q3") - F.col("q1")
     lo = F.col("q1") - 1.5 * iqr
     hi = F.col("q3") + 1.5 * iqr
-    joined = data.join(q, on=list(keys), how="inner") if keys else data.join(q, how="inner")
-    whiskers = joined.groupBy(*keys).agg(
+    # Group values may be null (a group of their own), so the join back is null-safe.
+    limits = q.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "n", "q1", "median", "q3")
+    cond = [data[k].eqNullSafe(limits[f"_key{i}"]) for i, k in enumerate(keys)]
+    joined = data.join(limits, on=cond, how="inner")
+    return joined.groupBy(*keys).agg(
+        F.first("n").alias("n"),
+        F.first("q1").alias("q1"),
+        F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
         F.min(F.when(F.col("_v") >= lo, F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= hi, F.col("_v"))).alias("upper_whisker"),
         F.count_if((F.col("_v") < lo) | (F.col("_v") > hi)).alias("outliers"),
     )
-    return q.join(whiskers, on=list(keys), how="inner").select(
-        *keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
-    )
 
 
 def describe(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:

@@ -44,7 +44,11 @@ def _cell_key(v) -> str:
 
 
 def _sort_key(df: pd.DataFrame) -> pd.Series:
-    return df.apply(lambda row: "\x1f".join(_cell_key(v) for v in row), axis=1)
+    parts = [df[c].astype(object).map(_cell_key) for c in df.columns]
+    key = parts[0]
+    for p in parts[1:]:
+        key = key + "\x1f" + p
+    return key
 
 
 def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9, abs_: float = 1e-9) -> None:
