@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from feedlens.plans import reference_sql
@@ -38,6 +39,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 def _cell_key(v) -> str:
     if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
         return "~null"
+    if isinstance(v, float) and v.is_integer() and abs(v) < 2**53:
+        return str(int(v))
     if isinstance(v, float):
         return f"{v:.6g}"
     return str(v)
@@ -65,7 +68,7 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, rel: float
             yn = y is None or (isinstance(y, float) and math.isnan(y)) or y is pd.NA
             if xn or yn:
                 assert xn and yn, (c, i, x, y)
-            elif isinstance(x, float) or isinstance(y, float):
+            elif isinstance(x, (float, np.floating)) or isinstance(y, (float, np.floating)):
                 assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_), (c, i, x, y)
             else:
                 assert x == y, (c, i, x, y)
