@@ -50,14 +50,27 @@ def hour_of_day_profile(feed: DataFrame) -> DataFrame:
     )
 
 
+def approx_distinct(df: DataFrame, keys: list[str], column: str, rsd: float, exact_below: int = 1_000) -> DataFrame:
+    """Distinct ``column`` per key by HyperLogLog++, recounted exactly where the estimate is small.
+
+    Sketches are merged map-side, so a large group never has to meet in one
+    task.  Small groups, where a single hash collision is a large relative
+    error, are recounted from distinct (key, value) pairs; their list is
+    bounded by the number of groups.
+    """
+    sketched = df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("n"))
+    small = sketched.where(F.col("n") <= exact_below).select(*keys)
+    exact = df.join(small, on=keys, how="left_semi").groupBy(*keys).agg(F.count_distinct(column).alias("n"))
+    return sketched.where(F.col("n") > exact_below).unionByName(exact)
+
+
 def approx_daily_users(feed: DataFrame, messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily feed users and senders by HyperLogLog++ (mergeable, relative std error ``rsd``)."""
+    """Daily feed users and senders by HyperLogLog++ (relative std error ``rsd``), exact when small."""
     users = feed.select(F.lit("feed").alias("product"), "user_id", "time").unionByName(
         messages.select(F.lit("messenger").alias("product"), "user_id", "time")
     )
-    return users.groupBy("product", C.utc_date("time").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("users")
-    )
+    days = users.select("product", "user_id", C.utc_date("time").alias("day"))
+    return approx_distinct(days, ["product", "day"], "user_id", rsd).withColumnRenamed("n", "users")
 
 
 def approx_post_reach(feed: DataFrame, sketch_above_rows: int = 50_000, rsd: float = 0.01,
@@ -131,7 +144,10 @@ def decompose(series: DataFrame, time_col: str, value_col: str, params: STLParam
         return out
 
     if keys:
-        return series.groupBy(*keys).applyInPandas(run, schema)
+        # Series are tiny once reduced, so adaptive execution would pack them all
+        # into one task; an explicit repartition by key keeps one series per slot.
+        spread = series.repartition(series.sparkSession.sparkContext.defaultParallelism, *keys)
+        return spread.groupBy(*keys).applyInPandas(run, schema)
     # A single series: one group holding the whole (short) series.
     return series.groupBy(F.lit(0).alias("_all")).applyInPandas(lambda pdf: run(pdf.drop(columns="_all", errors="ignore")), schema)
 

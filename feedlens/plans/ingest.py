@@ -15,8 +15,8 @@ def _land(spark: SparkSession, folder: str, name: str, reason, target: str | Non
     quarantine = quarantine or f"{root}/quarantine/{name}"
     raw = tables.read_table(spark, folder, name)
     accepted, rejected = ingest.split(raw, reason)
-    sinks.write_partitions(accepted, target, ["event_date"])
-    sinks.write_partitions(rejected, quarantine, ["event_date"])
+    sinks.write_partitions(accepted, target, ["event_date"], layout="as_is")
+    sinks.write_partitions(rejected, quarantine, ["event_date"], layout="as_is")
     days = accepted.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).first()
     columns = [f.name for f in schemas.SCHEMAS[name].fields] + ["event_date"]
     stored = spark.read.parquet(target)

@@ -53,8 +53,27 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Create the table if absent and replace only the partitions present in ``df``."""
+def write_partitions(
+    df: DataFrame, path: str, partition_cols: list[str], layout: str = "cluster", range_keys: tuple[str, ...] = ()
+) -> None:
+    """Create the table if absent and replace only the partitions present in ``df``.
+
+    ``layout`` decides how rows reach the writers:
+
+    * ``"cluster"``: hash by the partition columns, one file per partition;
+      for derived tables whose partitions are small (a day of cube rows).
+    * ``"range"``: range-partition by the partition columns then
+      ``range_keys``, so each task writes a few contiguous partitions and a
+      large partition still spreads over several tasks; for big shuffled
+      outputs.
+    * ``"as_is"``: no shuffle; for scans written in input order (landing).
+    """
+    if layout == "cluster":
+        df = df.repartition(*partition_cols)
+    elif layout == "range":
+        df = df.repartitionByRange(*partition_cols, *range_keys)
+    elif layout != "as_is":
+        raise ValueError(f"unknown layout {layout!r}")
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
