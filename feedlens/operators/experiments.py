@@ -198,21 +198,25 @@ def aa_test(units: DataFrame, iterations: int = 10_000, sample_size: int = 500,
     is exactly the s smallest hashes.
     """
     rows = units.where(F.col("ctr").isNotNull()).select("user_id", "arm", "ctr")
-    n_arm = rows.groupBy("arm").agg(F.count("*").alias("_n"))
-    s = rows.groupBy("arm").count().select(F.least(F.lit(sample_size), F.floor(F.min("count") / 2)).cast("long")).scalar()
+    size = rows.groupBy("arm").count().select(F.least(F.lit(sample_size), F.floor(F.min("count") / 2)).cast("long")).scalar()
+    n_arm = rows.groupBy("arm").agg(F.count("*").alias("_n")).withColumn("_s", size)
+    s = F.col("_s")
     keep = F.least(F.lit(1.0), (s + 6 * F.sqrt(s.cast("double")) + 20) / F.col("_n"))
+    # One row per arm: broadcasting it is bounded by the number of arms.
     sized = _spread(rows.join(F.broadcast(n_arm), on="arm", how="inner").withColumn("_keep", keep))
-    draws = sized.select("user_id", "arm", "ctr", "_keep", F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("iteration"))
+    draws = sized.select(
+        "user_id", "arm", "ctr", "_keep", "_s", F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("iteration")
+    )
     draws = draws.withColumn("_u", C.hash_uniform(F.lit(seed), F.col("iteration"), F.col("arm"), F.col("user_id")))
     cand = draws.where(F.col("_u") < F.col("_keep"))
-    short = cand.groupBy("iteration", "arm").count().where(F.col("count") < s).select("iteration", "arm")
-    redo = rows.join(short, on="arm", how="inner").withColumn(
+    short = cand.groupBy("iteration", "arm", "_s").count().where(F.col("count") < F.col("_s")).select("iteration", "arm")
+    redo = rows.join(F.broadcast(n_arm.select("arm", "_s")), on="arm").join(short, on="arm", how="inner").withColumn(
         "_u", C.hash_uniform(F.lit(seed), F.col("iteration"), F.col("arm"), F.col("user_id"))
     )
-    pool = cand.join(short, on=["iteration", "arm"], how="left_anti").select("iteration", "arm", "user_id", "ctr", "_u")
-    pool = pool.unionByName(redo.select("iteration", "arm", "user_id", "ctr", "_u"))
+    cols = ["iteration", "arm", "user_id", "ctr", "_u", "_s"]
+    pool = cand.join(short, on=["iteration", "arm"], how="left_anti").select(*cols).unionByName(redo.select(*cols))
     rank = Window.partitionBy("iteration", "arm").orderBy("_u", "user_id")
-    sample = pool.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= s)
+    sample = pool.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= F.col("_s"))
     out = stats.welch_test(sample, "ctr", keys=["iteration"])
     return out.select(F.col("iteration").cast("int"), "n_control", "n_target", "t", "p")
 

@@ -128,23 +128,32 @@ def describe_post_metrics(posts: DataFrame) -> DataFrame:
     return stats.describe(_long(posts, POST_METRICS), ["metric"])
 
 
-def zscore(df: DataFrame, column: str) -> Column:
-    """(x - mean) / sample std over all rows, null when the std is 0 or undefined."""
-    mean = df.select(F.avg(column)).scalar()
-    std = df.select(F.stddev_samp(column)).scalar()
-    return F.try_divide(F.col(column) - mean, std)
+def with_zscores(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add (x - mean) / sample std for each column (source -> new name); null when the std is 0.
+
+    The means and deviations come from one scalar subquery attached as a
+    column, so the statistics are computed once.
+    """
+    fields = []
+    for c in columns:
+        fields += [F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_std")]
+    stats_row = df.select(F.struct(*fields)).scalar()
+    out = df.withColumn("_stats", stats_row)
+    for c, name in columns.items():
+        out = out.withColumn(name, F.try_divide(F.col(c) - F.col(f"_stats.{c}_mean"), F.col(f"_stats.{c}_std")))
+    return out.drop("_stats")
 
 
 def post_zscores(posts: DataFrame) -> DataFrame:
-    return posts.select("post_id", zscore(posts, "views").alias("views_z"), zscore(posts, "likes").alias("likes_z"))
+    return with_zscores(posts, {"views": "views_z", "likes": "likes_z"}).select("post_id", "views_z", "likes_z")
 
 
 def post_view_quartiles(posts: DataFrame) -> DataFrame:
     """Quartile class 0-3 of each post's views: the number of quartile edges strictly below it."""
     edges = posts.select(F.percentile("views", [0.25, 0.5, 0.75])).scalar()
     v = F.col("views").cast("double")
-    bin_ = sum((F.element_at(edges, i) < v).cast("int") for i in (1, 2, 3))
-    return posts.select("post_id", "views", bin_.cast("int").alias("bin"))
+    bin_ = sum((F.element_at("_edges", i) < v).cast("int") for i in (1, 2, 3))
+    return posts.withColumn("_edges", edges).select("post_id", "views", bin_.cast("int").alias("bin"))
 
 
 def qq_points(posts: DataFrame, n: int = 100) -> DataFrame:
@@ -162,9 +171,7 @@ def qq_points(posts: DataFrame, n: int = 100) -> DataFrame:
 
 def correlation_matrix(posts: DataFrame) -> DataFrame:
     """Pearson r of every pair of post lifetime, standardised views and likes, and CTR."""
-    z = posts.select(
-        "post_life_days", zscore(posts, "views").alias("views_z"), zscore(posts, "likes").alias("likes_z"), "ctr"
-    )
+    z = with_zscores(posts, {"views": "views_z", "likes": "likes_z"})
     metrics = ["post_life_days", "views_z", "likes_z", "ctr"]
     pairs = [(a, b) for i, a in enumerate(metrics) for b in metrics[i + 1 :]]
     aggs = []
@@ -192,7 +199,8 @@ def user_engagement(feed: DataFrame, as_of="2025-05-03", days: int = 30) -> Data
     users = _last_dates(feed, as_of, days).groupBy(*keys).agg(
         C.views().alias("views"), F.count_distinct("post_id").alias("unique_posts"), C.likes().alias("_likes")
     )
-    leader = leading_value(users, "country")
+    users = users.withColumn("_leader", leading_value(users, "country"))
+    leader = F.col("_leader")
     country = F.when(F.col("country") == leader, F.col("country")).otherwise(F.concat(F.lit("non-"), leader))
     return users.select(
         "user_id", "age", country.alias("country"), "os", "gender", "source", "views", "unique_posts",
@@ -207,29 +215,37 @@ def histogram(df: DataFrame, column: str, bins: int = 20, by: str | None = None)
     gets all ``bins`` rows, empty ones with n = 0.
     """
     x = F.col(column).cast("double")
-    lo_all = df.select(F.min(x)).scalar()
-    hi_all = df.select(F.max(x)).scalar()
+    keys = [by] if by else []
+    bounds = df.select(F.struct(F.min(x).alias("lo"), F.max(x).alias("hi")).alias("_r")).scalar()
+    data = df.where(x.isNotNull()).select(*keys, x.alias("_x")).withColumn("_r", bounds)
+    lo_all, hi_all = F.col("_r.lo"), F.col("_r.hi")
     width = (hi_all - lo_all) / F.lit(float(bins))
 
     def edge(i: Column) -> Column:
         return F.when(i >= bins, hi_all).otherwise(lo_all + i * width)
 
-    raw = F.when(width > 0, F.floor((x - lo_all) / width)).otherwise(F.lit(0)).cast("int")
-    idx = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
-    idx = F.when(x < edge(idx), idx - 1).when((x >= edge(idx + 1)) & (idx < bins - 1), idx + 1).otherwise(idx)
-    keys = [by] if by else []
-    counts = df.where(x.isNotNull()).groupBy(*keys, idx.alias("bin")).agg(F.count("*").alias("n"))
-    groups = df.select(*keys).distinct() if by else df.select(F.lit(1).alias("_one")).limit(1)
-    skeleton = groups.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    cond = [skeleton["bin"] == counts["bin"]] + ([skeleton[by].eqNullSafe(counts[by])] if by else [])
+    raw = F.when(width > 0, F.floor((F.col("_x") - lo_all) / width)).otherwise(F.lit(0)).cast("int")
+    data = data.withColumn("_i", F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
+    i, v = F.col("_i"), F.col("_x")
+    data = data.withColumn(
+        "bin", F.when(v < edge(i), i - 1).when((v >= edge(i + 1)) & (i < bins - 1), i + 1).otherwise(i)
+    )
+    counts = data.groupBy(*keys, "bin").agg(F.count("*").alias("n")).alias("c")
+    groups = df.select(*keys).distinct() if by else df.sparkSession.range(1).drop("id")
+    skeleton = (
+        groups.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+        .withColumn("_r", bounds)
+        .alias("s")
+    )
+    cond = [F.col("s.bin") == F.col("c.bin")] + ([F.col(f"s.{by}").eqNullSafe(F.col(f"c.{by}"))] if by else [])
     joined = skeleton.join(counts, on=cond, how="left")
-    b = skeleton["bin"]
+    b = F.col("s.bin")
     return joined.select(
-        *([skeleton[by].alias(by)] if by else []),
+        *([F.col(f"s.{by}").alias(by)] if by else []),
         b.alias("bin"),
         edge(b).alias("lo"),
         F.when(width > 0, edge(b + 1)).otherwise(lo_all).alias("hi"),
-        F.coalesce(counts["n"], F.lit(0)).alias("n"),
+        F.coalesce(F.col("c.n"), F.lit(0)).alias("n"),
     )
 
 

@@ -9,7 +9,9 @@ from feedlens.operators import experiments as ex
 from feedlens.sources import sinks, tables
 
 
-def _units(spark: SparkSession, folder: str, test_id: int | None = None, attrs: bool = False) -> DataFrame:
+def _units(spark: SparkSession, folder: str, test_id: int | None = None, attrs: bool = False,
+           reused: bool = False) -> DataFrame:
+    """Unit table of the register (or one test); ``reused`` checkpoints it for jobs that read it often."""
     tests = tables.ab_tests(spark, folder)
     if test_id is not None:
         tests = tests.where(F.col("test_id") == test_id)
@@ -17,7 +19,8 @@ def _units(spark: SparkSession, folder: str, test_id: int | None = None, attrs:
     window = ex.register_window(tests)
     if window[0] is None:
         return ex.experiment_units(feed, tests, None, attrs).limit(0)
-    return ex.experiment_units(feed, tests, window, attrs)
+    units = ex.experiment_units(feed, tests, window, attrs)
+    return sinks.materialize(units, folder) if reused else units
 
 
 def assign_groups(spark: SparkSession, folder: str, salt: str = "exp_1", n_groups: int = 5) -> DataFrame:
@@ -64,7 +67,7 @@ def bucket_tests(spark: SparkSession, folder: str, n_buckets: int = 50) -> DataF
 def aa_test(
     spark: SparkSession, folder: str, test_id: int = 101, iterations: int = 10_000, sample_size: int = 500, seed: int = 42
 ) -> DataFrame:
-    return ex.aa_test(_units(spark, folder, test_id), iterations, sample_size, seed)
+    return ex.aa_test(_units(spark, folder, test_id, reused=True), iterations, sample_size, seed)
 
 
 def poisson_bootstrap(spark: SparkSession, folder: str, test_id: int = 102, n_bootstrap: int = 2000, seed: int = 42) -> DataFrame:
@@ -80,7 +83,7 @@ def linearized_ctr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def experiment_summary(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
-    return ex.experiment_summary(_units(spark, folder), alpha)
+    return ex.experiment_summary(_units(spark, folder, reused=True), alpha)
 
 
 def ab_test_report(spark: SparkSession, folder: str, alpha: float = 0.05, target: str | None = None) -> DataFrame:
@@ -92,7 +95,7 @@ def ab_test_report(spark: SparkSession, folder: str, alpha: float = 0.05, target
     tests = tables.ab_tests(spark, folder)
     ex.validate_tests(tests)
     target = target or sinks.output_root(spark, folder) + "/experiment_results"
-    report = ex.ab_test_report(tests, _units(spark, folder), alpha)
+    report = ex.ab_test_report(tests, _units(spark, folder, reused=True), alpha)
     sinks.write_partitions(report, target, ["test_id"])
     stored = spark.read.parquet(target)
     return stored.join(tests.select("test_id"), on="test_id", how="left_semi").select("test_id", "type", "pvalue", "reject")

@@ -103,3 +103,20 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_cols: list[s
         writer.parquet(path)
     fresh.unpersist()
     return count
+
+
+def materialize(df: DataFrame, source_folder: str) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it back, cutting its lineage.
+
+    Used for intermediate tables that several branches of a job read (the
+    experiment unit table), so the logs are scanned once and a lost executor
+    re-reads the checkpoint instead of recomputing the scan.  The session's
+    checkpoint folder is used; one under the output root is set only when the
+    session has none.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or _join(output_root(spark, source_folder), "_checkpoints"))
+    return df.checkpoint(eager=True)
