@@ -204,3 +204,74 @@ def pearson(a: Column, b: Column) -> tuple[Column, Column]:
     r = F.try_divide(F.covar_samp(aa, bb), F.stddev_samp(aa) * F.stddev_samp(bb))
     r = F.when(n >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     return n, r
+
+
+def kernel_density(counts: DataFrame, keys: Sequence[str], x: str = "age", n: str = "n", grid: int = 100,
+                   bandwidth: str | float = "scott") -> DataFrame:
+    """Gaussian kernel density per key from value counts, on ``grid`` points spanning each key's range.
+
+    ``counts`` holds one row per key and value with its count, so the cost
+    depends on the number of distinct values, not of observations.  The
+    bandwidth is the weighted sample std times n ** -1/5 ("scott") or times a
+    fixed factor.  Keys with fewer than two distinct values are left out.
+    Output: keys, k, x (the grid point) and density.
+    """
+    import math
+
+    keys = list(keys)
+    a = F.col(x).cast("double")
+    w = F.col(n).cast("double")
+    st = counts.groupBy(*keys).agg(
+        F.sum(w).alias("_m"), F.sum(w * a).alias("_s1"), F.sum(w * a * a).alias("_s2"),
+        F.min(a).alias("_lo"), F.max(a).alias("_hi"), F.count("*").alias("_values"),
+    )
+    var = (F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_m")) / (F.col("_m") - 1)
+    std = F.sqrt(F.greatest(var, F.lit(0.0)))
+    factor = F.pow(F.col("_m"), F.lit(-0.2)) if bandwidth == "scott" else F.lit(float(bandwidth))
+    st = st.where(F.col("_values") >= 2).select(*keys, "_m", "_lo", "_hi", (factor * std).alias("_h"))
+    points = st.select(*keys, "_m", "_h", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("k"))
+    points = points.withColumn("_x", F.col("_lo") + F.col("k") * (F.col("_hi") - F.col("_lo")) / F.lit(grid - 1))
+    # Grid points x distinct values of the same key: bounded by grid x distinct values.
+    # Null is a key of its own, so the join is null-safe.
+    vals = counts.select(*[F.col(k).alias(f"_v{i}") for i, k in enumerate(keys)], a.alias("_a"), w.alias("_w"))
+    cond = [points[k].eqNullSafe(vals[f"_v{i}"]) for i, k in enumerate(keys)]
+    joined = points.join(vals, on=cond, how="inner")
+    u = (F.col("_x") - F.col("_a")) / F.col("_h")
+    dens = joined.groupBy(*keys, "k", "_x", "_m", "_h").agg(F.sum(F.col("_w") * F.exp(-u * u / 2)).alias("_s"))
+    return dens.select(
+        *keys, F.col("k").cast("int").alias("k"), F.col("_x").alias(x),
+        (F.col("_s") / (F.col("_m") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
+    )
+
+
+def joint_distribution(df: DataFrame, x: str, y: str, bins: int = 20, by: Sequence[str] = ()) -> DataFrame:
+    """Two-dimensional histogram: equal-width bins on both axes over the global ranges.
+
+    Bin i of an axis covers [lo + i * w, lo + (i + 1) * w), the last bin holds
+    the maximum.  One row per group and non-empty cell with its bounds and
+    count; rows with a null coordinate are left out.
+    """
+    by = list(by)
+    xv, yv = F.col(x).cast("double"), F.col(y).cast("double")
+    rows = df.where(xv.isNotNull() & yv.isNotNull()).select(*by, xv.alias("_x"), yv.alias("_y"))
+    rng = rows.select(
+        F.struct(F.min("_x").alias("xlo"), F.max("_x").alias("xhi"), F.min("_y").alias("ylo"), F.max("_y").alias("yhi"))
+    ).scalar()
+    rows = rows.withColumn("_r", rng)
+
+    def index(v: str, lo: str, hi: str):
+        width = (F.col(f"_r.{hi}") - F.col(f"_r.{lo}")) / bins
+        i = F.when(width > 0, F.floor((F.col(v) - F.col(f"_r.{lo}")) / width)).otherwise(F.lit(0))
+        return F.least(F.greatest(i, F.lit(0)), F.lit(bins - 1)).cast("int"), width
+
+    xi, xw = index("_x", "xlo", "xhi")
+    yi, yw = index("_y", "ylo", "yhi")
+    cells = rows.groupBy(*by, xi.alias("x_bin"), yi.alias("y_bin"), "_r").agg(F.count("*").alias("n"))
+    return cells.select(
+        *by, "x_bin", "y_bin",
+        (F.col("_r.xlo") + F.col("x_bin") * xw).alias("x_lo"),
+        (F.col("_r.xlo") + (F.col("x_bin") + 1) * xw).alias("x_hi"),
+        (F.col("_r.ylo") + F.col("y_bin") * yw).alias("y_lo"),
+        (F.col("_r.ylo") + (F.col("y_bin") + 1) * yw).alias("y_hi"),
+        "n",
+    )

@@ -275,3 +275,14 @@ def age_ctr_grid(users: DataFrame, age_step: int = 5, ctr_step: float = 5.0) ->
         (F.lit(age_step) * F.floor(F.col("age") / age_step)).cast("int").alias("age_lo"),
         (F.lit(ctr_step) * F.floor(F.col("ctr") / ctr_step)).cast("double").alias("ctr_lo"),
     ).agg(F.count("*").alias("n"))
+
+
+def age_density_by_source(profiles: DataFrame, max_age: int = 60, grid: int = 100) -> DataFrame:
+    """Age density of profiles aged at most ``max_age`` per acquisition source, Scott's-rule bandwidth."""
+    counts = profiles.where(F.col("age") <= max_age).groupBy("source", "age").agg(F.count("*").alias("n"))
+    return stats.kernel_density(counts, ["source"], "age", "n", grid, "scott")
+
+
+def post_joint_distribution(posts: DataFrame, bins: int = 20) -> DataFrame:
+    """Cell counts of post views against likes on a bins x bins grid (the scatter behind the post review)."""
+    return stats.joint_distribution(posts, "views", "likes", bins)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import columns as C
+from feedlens.functions import stats
 
 
 def _days_before(as_of, days: int) -> tuple[dt.date, dt.date]:
@@ -145,30 +146,7 @@ def age_density(distribution: DataFrame, grid: int = 100, bandwidth_factor: floa
     with the number of user-days: bandwidth h = 0.08 * sample std of the ages
     weighted by count; groups with fewer than two distinct ages are left out.
     """
-    keys = ["product", "gender"]
-    a = F.col("age").cast("double")
-    n = F.col("n").cast("double")
-    stats = distribution.groupBy(*keys).agg(
-        F.sum(n).alias("_m"),
-        F.sum(n * a).alias("_s1"),
-        F.sum(n * a * a).alias("_s2"),
-        F.min(a).alias("_lo"),
-        F.max(a).alias("_hi"),
-        F.count("*").alias("_ages"),
-    )
-    var = (F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_m")) / (F.col("_m") - 1)
-    stats = stats.where(F.col("_ages") >= 2).select(
-        *keys, "_m", "_lo", "_hi", (F.lit(bandwidth_factor) * F.sqrt(F.greatest(var, F.lit(0.0)))).alias("_h")
-    )
-    points = stats.select(*keys, "_m", "_h", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("k"))
-    points = points.withColumn("x", F.col("_lo") + F.col("k") * (F.col("_hi") - F.col("_lo")) / F.lit(grid - 1))
-    joined = points.join(distribution, on=keys, how="inner")
-    u = (F.col("x") - F.col("age")) / F.col("_h")
-    dens = joined.groupBy(*keys, "k", "x", "_m", "_h").agg(F.sum(F.col("n") * F.exp(-u * u / 2)).alias("_s"))
-    return dens.select(
-        *keys, "k", F.col("x").alias("age"),
-        (F.col("_s") / (F.col("_m") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
-    )
+    return stats.kernel_density(distribution, ["product", "gender"], "age", "n", grid, bandwidth_factor)
 
 
 def weekly_lifecycle(feed: DataFrame, as_of: dt.date | str | None = None, weeks: int | None = 8) -> DataFrame:

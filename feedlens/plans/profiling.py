@@ -114,3 +114,11 @@ def approx_daily_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_post_reach(spark: SparkSession, folder: str, sketch_above_rows: int = 50_000) -> DataFrame:
     return timeseries.approx_post_reach(tables.feed_actions(spark, folder), sketch_above_rows)
+
+
+def age_density_by_source(spark: SparkSession, folder: str, as_of: str = PROFILE_AS_OF, max_age: int = 60) -> DataFrame:
+    return profiling.age_density_by_source(_profiles(spark, folder, as_of), max_age)
+
+
+def post_joint_distribution(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
+    return profiling.post_joint_distribution(_posts(spark, folder), bins)

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +65,32 @@ def test_hour_profile_counts_hours_without_new_posts(spark):
     from feedlens.operators import timeseries
     row = timeseries.hour_of_day_profile(feed).collect()[0]
     assert row.hour_of_day == 9 and row.mean_new_posts == 1.0
+
+
+
+def test_age_density_by_source_matches_brute_force(spark, sf001):
+    out = profiling.age_density_by_source(spark, sf001).toPandas()
+    prof = profiling.user_profiles(spark, sf001).toPandas()
+    prof = prof[prof.age.notna() & (prof.age <= 60)]
+    for source, g in prof.groupby("source", dropna=False):
+        a = g.age.to_numpy(dtype=float)
+        if len(np.unique(a)) < 2:
+            continue
+        h = a.std(ddof=1) * len(a) ** -0.2
+        x = a.min() + np.arange(100) * (a.max() - a.min()) / 99
+        dens = np.exp(-(((x[:, None] - a[None, :]) / h) ** 2) / 2).sum(axis=1) / (len(a) * h * np.sqrt(2 * np.pi))
+        got = out[out.source.isna()] if pd.isna(source) else out[out.source == source]
+        got = got.sort_values("k")
+        assert np.allclose(got.age, x) and np.allclose(got.density, dens, rtol=1e-9)
+
+
+def test_post_joint_distribution_counts_every_post(spark, sf001):
+    out = profiling.post_joint_distribution(spark, sf001).toPandas()
+    posts = profiling.post_stats(spark, sf001).toPandas()
+    assert out.n.sum() == len(posts)
+    v, l = posts.views.to_numpy(float), posts.likes.to_numpy(float)
+    vi = np.minimum(((v - v.min()) / ((v.max() - v.min()) / 20)).astype(int), 19)
+    li = np.minimum(((l - l.min()) / ((l.max() - l.min()) / 20)).astype(int), 19)
+    expected = pd.Series(1, index=pd.MultiIndex.from_arrays([vi, li])).groupby(level=[0, 1]).sum()
+    got = out.set_index(["x_bin", "y_bin"]).n.sort_index()
+    assert (got.values == expected.sort_index().values).all()
