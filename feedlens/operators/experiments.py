@@ -33,8 +33,7 @@ def assign_groups(feed: DataFrame, salt: str = "exp_1", n_groups: int = 5) -> Da
 def group_balance(feed: DataFrame) -> DataFrame:
     """Distinct users per stored group and their share of the sum over groups."""
     per_group = feed.groupBy("exp_group").agg(F.count_distinct("user_id").alias("users"))
-    # One row per experiment group: a handful of rows in one window.
-    total = F.sum("users").over(Window.partitionBy())
+    total = per_group.select(F.sum("users")).scalar()
     return per_group.select("exp_group", "users", C.percent("users", total).alias("pct"))
 
 

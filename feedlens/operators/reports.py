@@ -152,20 +152,33 @@ def age_density(distribution: DataFrame, grid: int = 100, bandwidth_factor: floa
 def weekly_lifecycle(feed: DataFrame, as_of: dt.date | str | None = None, weeks: int | None = 8) -> DataFrame:
     """New, retained and lost (negative) users per Sunday-start week.
 
-    Distinct user-weeks over the whole log, then one window per user looks at
-    the neighbouring weeks (a user has at most one row per week), then one
-    aggregation per week.  A row exists for week W only when W and W - 7 days
-    both have activity; with ``as_of`` only the ``weeks`` closed weeks before
-    it are kept (from the Sunday on or before as_of - 7 * weeks days).
+    A user's first week is the minimum over the whole log (one row per user,
+    combined map-side).  Distinct user-weeks are built only for the weeks
+    reported and the week before them; one window per user (at most one row
+    per week) marks the neighbouring weeks, then one aggregation per week
+    counts.  A row exists for week W only when W and W - 7 days both have
+    activity; with ``as_of`` only the ``weeks`` closed weeks before it are
+    kept (from the Sunday on or before as_of - 7 * weeks days).
     """
-    user_weeks = feed.select("user_id", C.week_start(C.utc_date("time")).alias("week")).distinct()
+    week = C.week_start(C.utc_date("time"))
+    rows = feed
+    lo = hi = None
+    if as_of is not None:
+        as_of = C.as_date(as_of)
+        last_sunday = as_of - dt.timedelta(days=(as_of.isoweekday() % 7))
+        first = as_of - dt.timedelta(days=7 * (weeks or 0))
+        lo = first - dt.timedelta(days=(first.isoweekday() % 7))
+        hi = last_sunday - dt.timedelta(days=7)
+        rows = feed.where(C.day_range("time", lo - dt.timedelta(days=7), hi + dt.timedelta(days=6)))
+    firsts = feed.groupBy("user_id").agg(F.min(week).alias("_first_week"))
+    user_weeks = rows.select("user_id", week.alias("week")).distinct().join(firsts, on="user_id", how="inner")
     w = Window.partitionBy("user_id").orderBy("week")
     marked = user_weeks.select(
         "user_id",
         "week",
         (F.lag("week").over(w) == F.date_sub("week", 7)).alias("_had_prev"),
         F.coalesce(F.lead("week").over(w) == F.date_add("week", 7), F.lit(False)).alias("_has_next"),
-        (F.row_number().over(w) == 1).alias("_first"),
+        (F.col("week") == F.col("_first_week")).alias("_first"),
     )
     # Each user-week counts toward its own week and, for the lost users, toward the week after.
     contributions = marked.select(
@@ -198,10 +211,6 @@ def weekly_lifecycle(feed: DataFrame, as_of: dt.date | str | None = None, weeks:
         (-F.sum("lost")).cast("long").alias("lost_users"),
     )
     out = per_week.where((F.col("_active") > 0) & (F.col("_prev") > 0))
-    if as_of is not None:
-        as_of = C.as_date(as_of)
-        last_sunday = as_of - dt.timedelta(days=(as_of.isoweekday() % 7))
-        first = as_of - dt.timedelta(days=7 * (weeks or 0))
-        first_sunday = first - dt.timedelta(days=(first.isoweekday() % 7))
-        out = out.where(F.col("week").between(C.lit_date(first_sunday), C.lit_date(last_sunday - dt.timedelta(days=7))))
+    if lo is not None:
+        out = out.where(F.col("week").between(C.lit_date(lo), C.lit_date(hi)))
     return out.select("week", "new_users", "retained_users", "lost_users")

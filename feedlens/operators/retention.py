@@ -19,29 +19,24 @@ from feedlens.functions import columns as C
 SEGMENTS = ("all", "ads", "organic")
 
 
-def _user_days_with_start(feed: DataFrame, *aggs) -> DataFrame:
-    days = feed.groupBy("user_id", C.utc_date("time").alias("day")).agg(*aggs)
-    return days.withColumn("start_day", F.min("day").over(Window.partitionBy("user_id")))
-
-
 def cohort_retention(feed: DataFrame, start_from="2025-04-06", start_to="2025-04-12", day_before="2025-04-27") -> DataFrame:
     """Active members per cohort, day and segment ('all', 'ads', 'organic'), with base and percent.
 
-    base is the largest count of the cohort and segment over its days; a
-    segment nobody of the cohort is in on an active day counts 0.
+    Start days come from a per-user minimum over the whole log (combined
+    map-side, one row per user); only the measured days' user-days are
+    built and joined to the cohort members.  base is the largest count of
+    the cohort and segment over its days; a segment nobody of the cohort is
+    in on an active day counts 0.
     """
     first, last = C.as_date(start_from), C.as_date(start_to)
     stop = C.as_date(day_before)
-    days = _user_days_with_start(
-        feed,
+    cohorts = start_days(feed).where(F.col("start_day").between(C.lit_date(first), C.lit_date(last)))
+    measured = feed.where(C.day_range("time", first, stop - dt.timedelta(days=1)))
+    days = measured.groupBy("user_id", C.utc_date("time").alias("day")).agg(
         (F.count_if(F.col("source") == "ads") > 0).alias("ads"),
         (F.count_if(F.col("source") == "organic") > 0).alias("organic"),
     )
-    members = days.where(
-        F.col("start_day").between(C.lit_date(first), C.lit_date(last))
-        & (F.col("day") >= F.col("start_day"))
-        & (F.col("day") < C.lit_date(stop))
-    )
+    members = days.join(cohorts, on="user_id", how="inner").where(F.col("day") >= F.col("start_day"))
     per_day = members.groupBy("start_day", "day").agg(
         F.count("*").alias("all"), F.count_if("ads").alias("ads"), F.count_if("organic").alias("organic")
     )
