@@ -83,6 +83,29 @@ def welch_test(
     )
 
 
+def count_below(counts: DataFrame, keys: Sequence[str], x: str, weight: str, ranges: int = 64) -> DataFrame:
+    """Add ``<weight>_below``: the sum of ``weight`` over rows of the same key with a smaller ``x``.
+
+    ``counts`` has one row per key and distinct x.  The values of each key
+    are cut into ``ranges`` ranges at approximate quantiles; the total of each
+    range gives every range its offset (a window over at most ``ranges`` rows
+    per key) and the running sum runs inside each range.  So no window ever
+    holds all values of a key, and the result is exact whatever the cut.
+    """
+    keys = list(keys)
+    probs = [i / ranges for i in range(1, ranges)]
+    edges = counts.groupBy(*keys).agg(F.percentile_approx(x, probs, 10_000).alias("_edges"))
+    cut = counts.join(edges, on=keys, how="inner") if keys else counts.join(F.broadcast(edges), how="inner")
+    cut = cut.withColumn("_range", F.size(F.filter("_edges", lambda e: e < F.col(x)))).drop("_edges")
+    totals = cut.groupBy(*keys, "_range").agg(F.sum(weight).alias("_range_total"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_offset", F.coalesce(F.sum("_range_total").over(before), F.lit(0.0))).drop("_range_total")
+    cut = cut.join(totals, on=[*keys, "_range"], how="inner")
+    inside = Window.partitionBy(*keys, "_range").orderBy(x).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_offset") + F.coalesce(F.sum(weight).over(inside), F.lit(0.0))
+    return cut.withColumn(f"{weight}_below", below).drop("_range", "_offset")
+
+
 def mann_whitney(
     df: DataFrame,
     value: str,
@@ -96,20 +119,22 @@ def mann_whitney(
     Samples are reduced to counts per distinct value, then U of control =
     sum over values of a * (target values below + half the target values
     equal), with the tie-corrected normal approximation and continuity
-    correction.  The running count of target values below runs over distinct
-    values only, never over raw rows.  Output: keys, n_control, n_target, u, z, p.
+    correction.  The count of target values below comes from
+    :func:`count_below`, which never gathers all values of a key in one task.
+    Output: keys, n_control, n_target, u, z, p.
     """
+    keys = list(keys) or ["_all"]
+    data = df if "_all" not in keys else df.withColumn("_all", F.lit(0))
     x = F.col(value).cast("double")
     counts = (
-        df.where(x.isNotNull() & F.col(arm).isin(control, target))
+        data.where(x.isNotNull() & F.col(arm).isin(control, target))
         .groupBy(*keys, x.alias("_x"))
         .agg(
             F.count_if(F.col(arm) == control).cast("double").alias("_a"),
             F.count_if(F.col(arm) == target).cast("double").alias("_b"),
         )
     )
-    below = Window.partitionBy(*keys).orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_b_below", F.coalesce(F.sum("_b").over(below), F.lit(0.0)))
+    counts = count_below(counts, keys, "_x", "_b")
     k = F.col("_a") + F.col("_b")
     sums = counts.groupBy(*keys).agg(
         F.sum("_a").alias("_n_c"),
@@ -122,8 +147,9 @@ def mann_whitney(
     var = n_c * n_t / 12 * (n + 1 - F.try_divide(F.col("_ties"), n * (n - 1)))
     ok = (n_c > 0) & (n_t > 0) & (var > 0)
     z = F.when(ok, (F.abs(F.col("u") - n_c * n_t / 2) - 0.5) / F.sqrt(var))
+    out_keys = [k for k in keys if k != "_all"]
     return sums.select(
-        *keys,
+        *out_keys,
         n_c.cast("long").alias("n_control"),
         n_t.cast("long").alias("n_target"),
         F.when(n_c > 0, F.col("u")).alias("u"),

@@ -144,3 +144,16 @@ def test_report_has_five_rows_per_test(spark, sf001, scratch):
     n_tests = duckdb_result(sf001, "SELECT count(*) AS n FROM ab_tests").n[0]
     assert len(out) == 5 * n_tests
     assert set(out.type) == set(ex.REPORT_TYPES)
+
+
+def test_count_below_is_exact_across_ranges(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = [(k, float(rng.randint(0, 300)), float(rng.randint(0, 3))) for k in (1, 2) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "k int, x double, w double").groupBy("k", "x").agg(F.sum("w").alias("w"))
+    got = stats.count_below(df, ["k"], "x", "w", ranges=7).toPandas()
+    pdf = df.toPandas()
+    for r in got.itertuples():
+        same = pdf[(pdf.k == r.k) & (pdf.x < r.x)]
+        assert r.w_below == pytest.approx(same.w.sum())
