@@ -95,12 +95,13 @@ def count_below(counts: DataFrame, keys: Sequence[str], x: str, weight: str, ran
     keys = list(keys)
     probs = [i / ranges for i in range(1, ranges)]
     edges = counts.groupBy(*keys).agg(F.percentile_approx(x, probs, 10_000).alias("_edges"))
-    cut = counts.join(edges, on=keys, how="inner") if keys else counts.join(F.broadcast(edges), how="inner")
+    # One row of cuts per key; keys may be null (a key of their own), so joins are null-safe.
+    cut = _join_on_keys(counts, edges, keys)
     cut = cut.withColumn("_range", F.size(F.filter("_edges", lambda e: e < F.col(x)))).drop("_edges")
     totals = cut.groupBy(*keys, "_range").agg(F.sum(weight).alias("_range_total"))
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_offset", F.coalesce(F.sum("_range_total").over(before), F.lit(0.0))).drop("_range_total")
-    cut = cut.join(totals, on=[*keys, "_range"], how="inner")
+    cut = _join_on_keys(cut, totals, [*keys, "_range"])
     inside = Window.partitionBy(*keys, "_range").orderBy(x).rowsBetween(Window.unboundedPreceding, -1)
     below = F.col("_offset") + F.coalesce(F.sum(weight).over(inside), F.lit(0.0))
     return cut.withColumn(f"{weight}_below", below).drop("_range", "_offset")
@@ -158,6 +159,51 @@ def mann_whitney(
     )
 
 
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], ranges: int = 64) -> DataFrame:
+    """Exact, linearly interpolated percentiles per key, as an array ``_q`` in the order of ``probs``.
+
+    The value at position p * (n - 1) of the sorted non-null values, as
+    ``percentile`` computes it, but without gathering a key's values in one
+    task: values are counted per distinct value, each distinct value learns
+    the ranks it covers from :func:`count_below`, and keeps the requested
+    positions that fall in its span.  Null values are skipped; nulls are a
+    key of their own.  Output: one row per key with a non-null value.
+    """
+    keys = list(keys)
+    work = keys or ["_all"]
+    data = df if keys else df.withColumn("_all", F.lit(0))
+    x = F.col(value).cast("double")
+    counts = data.where(x.isNotNull()).groupBy(*work, x.alias("_x")).agg(F.count("*").cast("double").alias("_c"))
+    counts = count_below(counts, work, "_x", "_c", ranges)
+    totals = counts.groupBy(*work).agg(F.sum("_c").alias("_n"))
+    sides = totals.select(*[F.col(k).alias(f"_t{i}") for i, k in enumerate(work)], "_n")
+    cond = [counts[k].eqNullSafe(sides[f"_t{i}"]) for i, k in enumerate(work)]
+    spans = counts.join(sides, on=cond, how="inner")
+    first, last = F.col("_c_below"), F.col("_c_below") + F.col("_c")
+    wanted = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
+    marks = F.transform(
+        wanted,
+        lambda t: F.struct(
+            t["i"].alias("i"),
+            (t["p"] * (F.col("_n") - 1)).alias("pos"),
+            F.floor(t["p"] * (F.col("_n") - 1)).alias("lo"),
+            F.ceil(t["p"] * (F.col("_n") - 1)).alias("hi"),
+        ),
+    )
+    hit = lambda r: (r >= first) & (r < last)
+    found = F.filter(marks, lambda m: hit(m["lo"]) | hit(m["hi"]))
+    rows = spans.select(*work, "_x", "_c_below", "_c", F.explode(found).alias("_m"))
+    per_p = rows.groupBy(*work, F.col("_m.i").alias("i"), F.col("_m.pos").alias("pos"), F.col("_m.lo").alias("lo")).agg(
+        F.max(F.when(hit(F.col("_m.lo")), F.col("_x"))).alias("_xlo"),
+        F.max(F.when(hit(F.col("_m.hi")), F.col("_x"))).alias("_xhi"),
+    )
+    q = F.col("_xlo") + (F.col("pos") - F.col("lo")) * (F.col("_xhi") - F.col("_xlo"))
+    # At most len(probs) rows per key are gathered into its array.
+    out = per_p.groupBy(*work).agg(F.array_sort(F.collect_list(F.struct("i", q.alias("q")))).alias("_s"))
+    out = out.select(*work, F.transform("_s", lambda e: e["q"]).alias("_q"))
+    return out.drop("_all") if not keys else out
+
+
 def quartiles(c: Column) -> Column:
     """Exact, linearly interpolated 25th, 50th and 75th percentiles (an aggregate)."""
     return F.percentile(c, [0.25, 0.5, 0.75])
@@ -173,11 +219,10 @@ def box_stats(long: DataFrame, keys: Sequence[str], value: str = "value") -> Dat
     """
     x = F.col(value).cast("double")
     data = long.where(x.isNotNull()).select(*keys, x.alias("_v"))
-    q = data.groupBy(*keys).agg(F.count("*").alias("n"), quartiles(F.col("_v")).alias("_q"))
-    q = q.select(
-        *keys, "n",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-    )
+    q = exact_percentiles(data, keys, "_v", [0.25, 0.5, 0.75])
+    q = q.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    sizes = data.groupBy(*keys).agg(F.count("*").alias("n"))
+    q = _join_on_keys(sizes, q, keys)
     iqr = F.col("q3") - F.col("q1")
     lo = F.col("q1") - 1.5 * iqr
     hi = F.col("q3") + 1.5 * iqr
@@ -199,15 +244,15 @@ def box_stats(long: DataFrame, keys: Sequence[str], value: str = "value") -> Dat
 def describe(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per key; nulls skipped."""
     x = F.col(value).cast("double")
-    q = F.percentile(x, [0.25, 0.5, 0.75])
-    out = long.where(x.isNotNull()).groupBy(*keys).agg(
+    data = long.where(x.isNotNull()).select(*keys, x.alias("_v"))
+    moments = data.groupBy(*keys).agg(
         F.count("*").alias("n"),
-        F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("std"),
-        F.min(x).alias("min"),
-        q.alias("_q"),
-        F.max(x).alias("max"),
+        F.avg("_v").alias("mean"),
+        F.stddev_samp("_v").alias("std"),
+        F.min("_v").alias("min"),
+        F.max("_v").alias("max"),
     )
+    out = _join_on_keys(moments, exact_percentiles(data, keys, "_v", [0.25, 0.5, 0.75]), keys)
     return out.select(
         *keys, "n", "mean",
         F.when(F.col("n") >= 2, F.col("std")).alias("std"),
@@ -217,6 +262,16 @@ def describe(long: DataFrame, keys: Sequence[str], value: str = "value") -> Data
     )
 
 
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join two per-key tables whose keys may be null (a key of its own)."""
+    keys = list(keys)
+    if not keys:
+        return left.join(right, how="inner")
+    r = right.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r{i}"]) for i, k in enumerate(keys)]
+    return left.join(r, on=cond, how="inner").drop(*[f"_r{i}" for i in range(len(keys))])
+
+
 def pearson(a: Column, b: Column) -> tuple[Column, Column]:
     """(n, r) aggregates of the Pearson correlation over rows where both are non-null.
 

@@ -82,10 +82,13 @@ def arm_summary(units: DataFrame, split: float = 0.22) -> DataFrame:
     out = units.groupBy("test_id", "arm").agg(
         F.count("*").alias("users"),
         F.count(ctr).alias("n"),
-        F.median(ctr).alias("median_ctr"),
         F.count_if(ctr <= split).alias("_low"),
         F.count_if(ctr > split).alias("_high"),
     )
+    medians = stats.exact_percentiles(units, ["test_id", "arm"], "ctr", [0.5]).select(
+        "test_id", "arm", F.col("_q")[0].alias("median_ctr")
+    )
+    out = out.join(medians, on=["test_id", "arm"], how="left")
     return out.select(
         "test_id", "arm", "users", "n", "median_ctr",
         C.percent("_low", "n").alias("low_pct"), C.percent("_high", "n").alias("high_pct"),

@@ -150,7 +150,7 @@ def post_zscores(posts: DataFrame) -> DataFrame:
 
 def post_view_quartiles(posts: DataFrame) -> DataFrame:
     """Quartile class 0-3 of each post's views: the number of quartile edges strictly below it."""
-    edges = posts.select(F.percentile("views", [0.25, 0.5, 0.75])).scalar()
+    edges = stats.exact_percentiles(posts, [], "views", [0.25, 0.5, 0.75]).select("_q").scalar()
     v = F.col("views").cast("double")
     bin_ = sum((F.element_at("_edges", i) < v).cast("int") for i in (1, 2, 3))
     return posts.withColumn("_edges", edges).select("post_id", "views", bin_.cast("int").alias("bin"))
@@ -160,7 +160,9 @@ def qq_points(posts: DataFrame, n: int = 100) -> DataFrame:
     """Matching quantiles of standardised views and likes on the grid p = i / (n - 1)."""
     grid = [i / (n - 1) for i in range(n)]
     z = post_zscores(posts)
-    q = z.agg(F.percentile("views_z", grid).alias("_v"), F.percentile("likes_z", grid).alias("_l"))
+    qv = stats.exact_percentiles(z, [], "views_z", grid).select(F.col("_q").alias("_v"))
+    ql = stats.exact_percentiles(z, [], "likes_z", grid).select(F.col("_q").alias("_l"))
+    q = qv.withColumn("_l", ql.select("_l").scalar())
     return q.select(F.posexplode(F.arrays_zip("_v", "_l")).alias("i", "_z")).select(
         F.col("i").cast("int").alias("i"),
         (F.col("i") / F.lit(float(n - 1))).alias("p"),

@@ -157,3 +157,24 @@ def test_count_below_is_exact_across_ranges(spark):
     for r in got.itertuples():
         same = pdf[(pdf.k == r.k) & (pdf.x < r.x)]
         assert r.w_below == pytest.approx(same.w.sum())
+
+
+def test_exact_percentiles_match_numpy(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for k in ("a", "b", None, "single"):
+        n = 1 if k == "single" else 500
+        for _ in range(n):
+            v = None if rng.random() < 0.05 else float(rng.randint(0, 40)) / rng.choice([1, 3, 7])
+            rows.append((k, v))
+    df = spark.createDataFrame(rows, "k string, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = {r.k: r._q for r in stats.exact_percentiles(df, ["k"], "v", probs, ranges=5).collect()}
+    for k in ("a", "b", None, "single"):
+        vals = np.array([v for kk, v in rows if kk == k and v is not None])
+        assert np.allclose(got[k], np.quantile(vals, probs), rtol=1e-12, atol=1e-12)
+    whole = stats.exact_percentiles(df, [], "v", probs, ranges=3).collect()[0]._q
+    allv = np.array([v for _, v in rows if v is not None])
+    assert np.allclose(whole, np.quantile(allv, probs))
