@@ -159,7 +159,7 @@ def mann_whitney(
     )
 
 
-def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], ranges: int = 64) -> DataFrame:
+def distributed_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], ranges: int = 64) -> DataFrame:
     """Exact, linearly interpolated percentiles per key, as an array ``_q`` in the order of ``probs``.
 
     The value at position p * (n - 1) of the sorted non-null values, as
@@ -204,6 +204,29 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
     return out.drop("_all") if not keys else out
 
 
+IN_MEMORY_DISTINCT_LIMIT = 1_000_000
+
+
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                      in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
+    """Exact, linearly interpolated percentiles per key, as an array ``_q`` in the order of ``probs``.
+
+    Spark's ``percentile`` keeps a map of a group's distinct values in the
+    task that finishes the group.  A first cheap pass measures the largest
+    number of distinct values in any group (HyperLogLog, one row out); up to
+    ``in_memory_limit`` that map is small and ``percentile`` is used, beyond
+    it :func:`distributed_percentiles`, which never gathers a group's values.
+    Null values are skipped; groups without a value give no row.
+    """
+    keys = list(keys)
+    x = F.col(value).cast("double")
+    data = df.where(x.isNotNull())
+    widest = data.groupBy(*keys).agg(F.approx_count_distinct(x, 0.05).alias("_d")).agg(F.max("_d")).first()[0]
+    if widest is None or widest <= in_memory_limit:
+        return data.groupBy(*keys).agg(F.percentile(x, [float(p) for p in probs]).alias("_q"))
+    return distributed_percentiles(data, keys, value, probs)
+
+
 def quartiles(c: Column) -> Column:
     """Exact, linearly interpolated 25th, 50th and 75th percentiles (an aggregate)."""
     return F.percentile(c, [0.25, 0.5, 0.75])

@@ -171,10 +171,14 @@ def test_exact_percentiles_match_numpy(spark):
             rows.append((k, v))
     df = spark.createDataFrame(rows, "k string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = {r.k: r._q for r in stats.exact_percentiles(df, ["k"], "v", probs, ranges=5).collect()}
+    got = {r.k: r._q for r in stats.distributed_percentiles(df, ["k"], "v", probs, ranges=5).collect()}
+    small = {r.k: r._q for r in stats.exact_percentiles(df, ["k"], "v", probs).collect()}
+    forced = {r.k: r._q for r in stats.exact_percentiles(df, ["k"], "v", probs, in_memory_limit=0).collect()}
+    for k in got:
+        assert np.allclose(small[k], got[k]) and np.allclose(forced[k], got[k])
     for k in ("a", "b", None, "single"):
         vals = np.array([v for kk, v in rows if kk == k and v is not None])
         assert np.allclose(got[k], np.quantile(vals, probs), rtol=1e-12, atol=1e-12)
-    whole = stats.exact_percentiles(df, [], "v", probs, ranges=3).collect()[0]._q
+    whole = stats.distributed_percentiles(df, [], "v", probs, ranges=3).collect()[0]._q
     allv = np.array([v for _, v in rows if v is not None])
     assert np.allclose(whole, np.quantile(allv, probs))
