@@ -135,12 +135,20 @@ def experiment_segments(units: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
-def welch_test(units: DataFrame, value: str = "ctr") -> DataFrame:
-    return stats.welch_test(units, value, keys=["test_id"])
+def per_test(tests: DataFrame | None, results: DataFrame, counts: tuple[str, ...] = ("n_control", "n_target")) -> DataFrame:
+    """One row per registered test: tests without units get counts 0 and null statistics."""
+    if tests is None:
+        return results
+    out = tests.select("test_id").join(results, on="test_id", how="left")
+    return out.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in counts else F.col(c) for c in results.columns])
 
 
-def mann_whitney(units: DataFrame, value: str = "ctr") -> DataFrame:
-    return stats.mann_whitney(units, value, keys=["test_id"])
+def welch_test(units: DataFrame, value: str = "ctr", tests: DataFrame | None = None) -> DataFrame:
+    return per_test(tests, stats.welch_test(units, value, keys=["test_id"]))
+
+
+def mann_whitney(units: DataFrame, value: str = "ctr", tests: DataFrame | None = None) -> DataFrame:
+    return per_test(tests, stats.mann_whitney(units, value, keys=["test_id"]))
 
 
 def pooled_ctr(units: DataFrame, keys: list[str]) -> DataFrame:
@@ -272,8 +280,12 @@ SUMMARY_TYPES = ["t_test_ctr", "mann_whitney_ctr", "t_test_smoothed", "mann_whit
 REPORT_TYPES = SUMMARY_TYPES + ["t_test_linearized"]
 
 
-def experiment_summary(units: DataFrame, alpha: float = 0.05, smoothing: float = 5.0) -> DataFrame:
-    """Four p-values per test: Welch and Mann-Whitney on raw and on smoothed CTR."""
+def experiment_summary(units: DataFrame, alpha: float = 0.05, smoothing: float = 5.0, tests: DataFrame | None = None) -> DataFrame:
+    """Four p-values per test: Welch and Mann-Whitney on raw and on smoothed CTR.
+
+    With ``tests`` every registered test gets its four rows, null p-values
+    (reject false) where an arm has no units.
+    """
     sm = smoothed_ctr(units, smoothing)
     long = units.select("test_id", "arm", F.lit("ctr").alias("variant"), F.col("ctr").alias("x")).unionByName(
         sm.select("test_id", "arm", F.lit("smoothed").alias("variant"), F.col("smoothed_ctr").alias("x"))
@@ -285,6 +297,9 @@ def experiment_summary(units: DataFrame, alpha: float = 0.05, smoothing: float =
         "test_id", F.concat(F.lit("mann_whitney_"), "variant").alias("type"), F.col("p").alias("pvalue")
     )
     out = w.unionByName(m)
+    if tests is not None:
+        skeleton = tests.select("test_id", F.explode(F.array(*[F.lit(t) for t in SUMMARY_TYPES])).alias("type"))
+        out = skeleton.join(out, on=["test_id", "type"], how="left")
     return out.select("test_id", "type", "pvalue", _reject(F.col("pvalue"), alpha).alias("reject"))
 
 

@@ -45,11 +45,11 @@ def experiment_segments(spark: SparkSession, folder: str, test_id: int = 102) ->
 
 
 def welch_test(spark: SparkSession, folder: str) -> DataFrame:
-    return ex.welch_test(_units(spark, folder))
+    return ex.welch_test(_units(spark, folder), tests=tables.ab_tests(spark, folder))
 
 
 def mann_whitney(spark: SparkSession, folder: str) -> DataFrame:
-    return ex.mann_whitney(_units(spark, folder))
+    return ex.mann_whitney(_units(spark, folder), tests=tables.ab_tests(spark, folder))
 
 
 def smoothed_ctr(spark: SparkSession, folder: str, alpha: float = 5.0) -> DataFrame:
@@ -83,7 +83,7 @@ def linearized_ctr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def experiment_summary(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
-    return ex.experiment_summary(_units(spark, folder, reused=True), alpha)
+    return ex.experiment_summary(_units(spark, folder, reused=True), alpha, tests=tables.ab_tests(spark, folder))
 
 
 def ab_test_report(spark: SparkSession, folder: str, alpha: float = 0.05, target: str | None = None) -> DataFrame:

@@ -182,3 +182,27 @@ def test_exact_percentiles_match_numpy(spark):
     whole = stats.distributed_percentiles(df, [], "v", probs, ranges=3).collect()[0]._q
     allv = np.array([v for _, v in rows if v is not None])
     assert np.allclose(whole, np.quantile(allv, probs))
+
+
+def test_tests_without_units_still_report(spark):
+    import datetime as dt
+
+    # A made-up register: test 2's window holds no rows.
+    tests = spark.createDataFrame(
+        [(1, "t1", "ab", 0, 1, dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 8), "ctr"),
+         (2, "t2", "ab", 0, 1, dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 8), "ctr")],
+        "test_id long, test_name string, kind string, control_group int, target_group int, "
+        "start_time timestamp, end_time timestamp, metric string",
+    )
+    feed = spark.createDataFrame(
+        [(u, 1, a, dt.datetime(2025, 3, 2, 10), u % 2) for u in range(20) for a in ("view", "view", "like")],
+        "user_id long, post_id long, action string, time timestamp, exp_group int",
+    )
+    units = ex.experiment_units(feed, tests)
+    summary = ex.experiment_summary(units, tests=tests).toPandas()
+    assert len(summary) == 8 and summary[summary.test_id == 2].pvalue.isna().all()
+    assert not summary[summary.test_id == 2].reject.any()
+    w = ex.welch_test(units, tests=tests).toPandas().set_index("test_id")
+    assert w.loc[2, "n_control"] == 0 and w.loc[1, "n_control"] == 10
+    report = ex.ab_test_report(tests, units).toPandas()
+    assert len(report) == 10
