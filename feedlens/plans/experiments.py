@@ -61,7 +61,14 @@ def bucket_ctr(spark: SparkSession, folder: str, n_buckets: int = 50) -> DataFra
 
 
 def bucket_tests(spark: SparkSession, folder: str, n_buckets: int = 50) -> DataFrame:
-    return ex.bucket_tests(ex.bucket_ctr(_units(spark, folder), n_buckets))
+    out = ex.bucket_tests(ex.bucket_ctr(_units(spark, folder), n_buckets))
+    skeleton = tables.ab_tests(spark, folder).select("test_id")
+    filled = ex.per_test(skeleton, out.drop("reject_welch", "reject_mann_whitney"))
+    return filled.select(
+        "*",
+        F.coalesce(F.col("p_welch") <= 0.05, F.lit(False)).alias("reject_welch"),
+        F.coalesce(F.col("p_mann_whitney") <= 0.05, F.lit(False)).alias("reject_mann_whitney"),
+    )
 
 
 def aa_test(
@@ -79,7 +86,7 @@ def bootstrap_test(spark: SparkSession, folder: str, test_id: int = 102, n_boots
 
 
 def linearized_ctr(spark: SparkSession, folder: str) -> DataFrame:
-    return ex.linearized_ctr(_units(spark, folder))
+    return ex.per_test(tables.ab_tests(spark, folder).select("test_id"), ex.linearized_ctr(_units(spark, folder)), ())
 
 
 def experiment_summary(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
