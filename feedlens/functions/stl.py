@@ -42,11 +42,12 @@ class STLParams:
 
 def _loess(y: np.ndarray, xs: np.ndarray, left: np.ndarray, right: np.ndarray, span: int, deg: int,
            rw: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Local fits of y (positions 1..n) at points xs using windows [left, right] (1-based).
+    """Local fits of each row of y (positions 1..n) at points xs using windows [left, right] (1-based).
 
-    Returns the fitted values and a flag telling whether each fit was possible.
+    ``y`` and ``rw`` are (rows, n) arrays fitted with the same windows; returns
+    the fitted values and a flag telling whether each fit was possible.
     """
-    n = len(y)
+    n = y.shape[1]
     width = int((right - left).max()) + 1
     j = left[:, None] + np.arange(width)[None, :]
     valid = j <= right[:, None]
@@ -57,26 +58,27 @@ def _loess(y: np.ndarray, xs: np.ndarray, left: np.ndarray, right: np.ndarray, s
     r = np.abs(jc - xs[:, None])
     h9, h1 = 0.999 * h[:, None], 0.001 * h[:, None]
     with np.errstate(divide="ignore", invalid="ignore"):
-        w = np.where(r <= h1, 1.0, (1.0 - (r / h[:, None]) ** 3) ** 3)
-    w = np.where(valid & (r <= h9), w, 0.0)
+        w0 = np.where(r <= h1, 1.0, (1.0 - (r / h[:, None]) ** 3) ** 3)
+    w0 = np.where(valid & (r <= h9), w0, 0.0)
+    w = np.broadcast_to(w0, (y.shape[0],) + w0.shape)
     if rw is not None:
-        w = w * rw[jc - 1]
-    a = w.sum(axis=1)
+        w = w * rw[:, jc - 1]
+    a = w.sum(axis=-1)
     ok = a > 0
-    w = np.where(ok[:, None], w / np.where(ok, a, 1.0)[:, None], 0.0)
+    w = np.where(ok[..., None], w / np.where(ok, a, 1.0)[..., None], 0.0)
     if deg > 0:
-        a1 = (w * jc).sum(axis=1)
-        c = (w * (jc - a1[:, None]) ** 2).sum(axis=1)
+        a1 = (w * jc).sum(axis=-1)
+        c = (w * (jc - a1[..., None]) ** 2).sum(axis=-1)
         use = ok & (h > 0) & (np.sqrt(c) > 0.001 * (n - 1))
         b = np.where(use, (xs - a1) / np.where(use, c, 1.0), 0.0)
-        w = np.where(use[:, None], w * (b[:, None] * (jc - a1[:, None]) + 1.0), w)
-    fit = (w * y[jc - 1]).sum(axis=1)
+        w = np.where(use[..., None], w * (b[..., None] * (jc - a1[..., None]) + 1.0), w)
+    fit = (w * y[:, jc - 1]).sum(axis=-1)
     return fit, ok
 
 
 def _smooth(y: np.ndarray, span: int, deg: int, rw: np.ndarray | None) -> np.ndarray:
-    """Loess fit at every point of y with ``span`` neighbours."""
-    n = len(y)
+    """Loess fit at every point of each row of y with ``span`` neighbours."""
+    n = y.shape[1]
     if n < 2:
         return y.copy()
     xs = np.arange(1, n + 1, dtype=float)
@@ -92,24 +94,27 @@ def _smooth(y: np.ndarray, span: int, deg: int, rw: np.ndarray | None) -> np.nda
 
 
 def _cycle_subseries(y: np.ndarray, period: int, span: int, deg: int, rw: np.ndarray | None) -> np.ndarray:
-    """Smooth each cycle-subseries and extend it by one point at both ends (length n + 2 * period)."""
+    """Smooth each cycle-subseries and extend it by one point at both ends (length n + 2 * period).
+
+    Subseries of equal length are smoothed together as the rows of one array.
+    """
     n = len(y)
     out = np.zeros(n + 2 * period)
-    for j in range(period):
-        idx = np.arange(j, n, period)
+    lengths = [len(range(j, n, period)) for j in range(period)]
+    for k in sorted(set(lengths)):
+        cols = [j for j in range(period) if lengths[j] == k]
+        idx = np.array([np.arange(j, n, period) for j in cols])
         sub = y[idx]
-        k = len(sub)
         srw = None if rw is None else rw[idx]
         smooth = _smooth(sub, span, deg, srw)
-        ext = np.empty(k + 2)
-        ext[1:-1] = smooth
-        right = min(span, k)
-        fit, ok = _loess(sub, np.array([0.0]), np.array([1]), np.array([right]), span, deg, srw)
-        ext[0] = fit[0] if ok[0] else smooth[0]
-        left = max(1, k - span + 1)
-        fit, ok = _loess(sub, np.array([k + 1.0]), np.array([left]), np.array([k]), span, deg, srw)
-        ext[-1] = fit[0] if ok[0] else smooth[-1]
-        out[j::period][: k + 2] = ext
+        ext = np.empty((len(cols), k + 2))
+        ext[:, 1:-1] = smooth
+        fit, ok = _loess(sub, np.array([0.0]), np.array([1]), np.array([min(span, k)]), span, deg, srw)
+        ext[:, 0] = np.where(ok[:, 0], fit[:, 0], smooth[:, 0])
+        fit, ok = _loess(sub, np.array([k + 1.0]), np.array([max(1, k - span + 1)]), np.array([k]), span, deg, srw)
+        ext[:, -1] = np.where(ok[:, 0], fit[:, 0], smooth[:, -1])
+        for row, j in enumerate(cols):
+            out[j::period][: k + 2] = ext[row]
     return out
 
 
@@ -141,9 +146,9 @@ def stl(y, params: STLParams) -> dict[str, np.ndarray]:
         for _ in range(p.inner):
             c = _cycle_subseries(y - trend, p.period, p.seasonal, p.seasonal_deg, rw)
             low = _moving_average(_moving_average(_moving_average(c, p.period), p.period), 3)
-            low = _smooth(low, p.low_pass, p.low_pass_deg, None)
+            low = _smooth(low[None, :], p.low_pass, p.low_pass_deg, None)[0]
             season = c[p.period : p.period + n] - low
-            trend = _smooth(y - season, p.trend, p.trend_deg, rw)
+            trend = _smooth((y - season)[None, :], p.trend, p.trend_deg, None if rw is None else rw[None, :])[0]
         if outer < p.outer:
             rw = _robustness_weights(y, trend + season)
     return {"observed": y, "trend": trend, "seasonal": season, "resid": y - trend - season}

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from feedlens.functions import columns as C
 from feedlens.functions.stl import STLParams, stl
+from feedlens.session import ship_library
 
 Z95 = 1.959963984540054
 
@@ -72,6 +73,7 @@ def forecast_series(series: DataFrame, key: str, horizon: int = 28, period: int
          T.StructField("lower", T.DoubleType()), T.StructField("upper", T.DoubleType())]
     )
     value = [c for c in series.columns if c not in (key, "day")][0]
+    ship_library()
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("day")
@@ -112,6 +114,7 @@ def counterfactual_values(pre_y, pre_x, post_x, pre_days, post_days):
 def counterfactual(series: DataFrame, campaign_start, post_days: int = 14, use_control: bool = True) -> DataFrame:
     """Actual, counterfactual and effect per day of the campaign window (series: day, treated, control)."""
     start = C.as_date(campaign_start)
+    ship_library()
     schema = (
         "day date, actual double, predicted double, lower double, upper double, "
         "effect double, cumulative_effect double, relative_effect double"

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from feedlens.functions import columns as C
 from feedlens.functions.stl import STLParams, stl
+from feedlens.session import ship_library
 
 
 def daily_activity_series(feed: DataFrame, as_of="2025-05-04") -> DataFrame:
@@ -135,6 +136,8 @@ def decompose(series: DataFrame, time_col: str, value_col: str, params: STLParam
         + [T.StructField(c, T.DoubleType()) for c in ("observed", "trend", "seasonal", "resid")]
     )
 
+    ship_library()
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(time_col)
         parts = stl(pdf[value_col].to_numpy(dtype=float), params)

@@ -37,3 +37,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, **extra: str) ->
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return ensure_utc(spark)
+
+
+def ship_library() -> None:
+    """Send this library's functions to Python workers by value.
+
+    Jobs that run Python per group (``applyInPandas``) then work even where
+    the workers have no installed copy of the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
