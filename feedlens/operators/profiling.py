@@ -148,12 +148,22 @@ def post_zscores(posts: DataFrame) -> DataFrame:
     return with_zscores(posts, {"views": "views_z", "likes": "likes_z"}).select("post_id", "views_z", "likes_z")
 
 
+def quantile_bins(df: DataFrame, column: str, q: int = 4, name: str = "bin") -> DataFrame:
+    """Add the quantile class 0..q-1 of ``column``: the number of inner quantile edges strictly below it.
+
+    Edges are the interpolated i / q quantiles over all rows, so intervals are
+    closed on the right, equal values share a class and a repeated edge leaves
+    a class empty.
+    """
+    edges = stats.exact_percentiles(df, [], column, [i / q for i in range(1, q)]).select("_q").scalar()
+    v = F.col(column).cast("double")
+    bin_ = sum((F.element_at("_edges", i) < v).cast("int") for i in range(1, q))
+    return df.withColumn("_edges", edges).withColumn(name, bin_.cast("int")).drop("_edges")
+
+
 def post_view_quartiles(posts: DataFrame) -> DataFrame:
-    """Quartile class 0-3 of each post's views: the number of quartile edges strictly below it."""
-    edges = stats.exact_percentiles(posts, [], "views", [0.25, 0.5, 0.75]).select("_q").scalar()
-    v = F.col("views").cast("double")
-    bin_ = sum((F.element_at("_edges", i) < v).cast("int") for i in (1, 2, 3))
-    return posts.withColumn("_edges", edges).select("post_id", "views", bin_.cast("int").alias("bin"))
+    """Quartile class 0-3 of each post's views."""
+    return quantile_bins(posts, "views", 4).select("post_id", "views", "bin")
 
 
 def qq_points(posts: DataFrame, n: int = 100) -> DataFrame:

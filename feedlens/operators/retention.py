@@ -49,10 +49,12 @@ def cohort_retention(feed: DataFrame, start_from="2025-04-06", start_to="2025-04
     )
 
 
-def retention_matrix(retention: DataFrame, days: int = 21) -> DataFrame:
-    """One row per cohort, columns day_0 .. day_{days-1} holding the 'all' percentage."""
-    rows = retention.where(F.col("segment") == "all").withColumn("k", F.datediff("day", "start_day"))
-    wide = rows.groupBy("start_day").pivot("k", list(range(days))).agg(F.first("pct"))
+def retention_matrix(retention: DataFrame, days: int = 21, value: str = "pct", segment: str = "all") -> DataFrame:
+    """One row per cohort, columns day_0 .. day_{days-1} holding ``value`` ('pct' or 'users') of a segment."""
+    if value not in ("pct", "users"):
+        raise ValueError("value must be 'pct' or 'users'")
+    rows = retention.where(F.col("segment") == segment).withColumn("k", F.datediff("day", "start_day"))
+    wide = rows.groupBy("start_day").pivot("k", list(range(days))).agg(F.first(value))
     return wide.select("start_day", *[F.col(str(k)).cast("double").alias(f"day_{k}") for k in range(days)])
 
 

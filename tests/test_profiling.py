@@ -94,3 +94,10 @@ def test_post_joint_distribution_counts_every_post(spark, sf001):
     expected = pd.Series(1, index=pd.MultiIndex.from_arrays([vi, li])).groupby(level=[0, 1]).sum()
     got = out.set_index(["x_bin", "y_bin"]).n.sort_index()
     assert (got.values == expected.sort_index().values).all()
+
+
+def test_quantile_bins_any_q(spark):
+    df = spark.createDataFrame([(float(v),) for v in range(1, 11)], "x double")
+    got = [r.bin for r in ops.quantile_bins(df, "x", 5).orderBy("x").collect()]
+    edges = np.quantile(np.arange(1, 11, dtype=float), [0.2, 0.4, 0.6, 0.8])
+    assert got == [int((edges < v).sum()) for v in range(1, 11)]
