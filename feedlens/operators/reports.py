@@ -8,7 +8,6 @@ sent-message activity reduced to (day, user) on each side, joined once on
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import reports
-from feedlens.operators import retention as ops
 from feedlens.plans import retention
 from tests.oracle import assert_matches_sql
 
@@ -48,7 +47,6 @@ def test_weekly_lifecycle_small_case(spark):
 
 
 def test_lifecycle_law(spark, sf001):
-    from feedlens.plans import reports as plans
     from feedlens.sources import tables
 
     feed = tables.feed_actions(spark, sf001)

@@ -1,6 +1,5 @@
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from feedlens.functions.stl import STLParams, stl
 from feedlens.plans import profiling
