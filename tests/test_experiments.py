@@ -206,3 +206,32 @@ def test_tests_without_units_still_report(spark):
     assert w.loc[2, "n_control"] == 0 and w.loc[1, "n_control"] == 10
     report = ex.ab_test_report(tests, units).toPandas()
     assert len(report) == 10
+
+
+def test_linearized_and_summary_agree_with_brute_force(spark, sf001):
+    units = _units(spark, sf001)
+    lin = {r.test_id: r for r in experiments.linearized_ctr(spark, sf001).collect()}
+    summary = experiments.experiment_summary(spark, sf001).toPandas().set_index(["test_id", "type"])
+    mw = {r.test_id: r for r in experiments.mann_whitney(spark, sf001).collect()}
+    welch = {r.test_id: r for r in experiments.welch_test(spark, sf001).collect()}
+    for test_id, g in units.groupby("test_id"):
+        ctl, tgt = g[g.arm == "control"], g[g.arm == "target"]
+        c = ctl.likes.sum() / ctl.views.sum()
+        a = (ctl.likes - c * ctl.views).to_numpy(float)
+        b = (tgt.likes - c * tgt.views).to_numpy(float)
+        t, df = _welch(a, b)
+        assert lin[test_id].c == pytest.approx(c) and abs(a.sum()) < 1e-6
+        assert lin[test_id].t == pytest.approx(t) and lin[test_id].df == pytest.approx(df)
+        assert summary.loc[(test_id, "t_test_ctr"), "pvalue"] == pytest.approx(welch[test_id].p)
+        assert summary.loc[(test_id, "mann_whitney_ctr"), "pvalue"] == pytest.approx(mw[test_id].p)
+        g_c = ctl.likes.sum() / ctl.views.sum()
+        g_t = tgt.likes.sum() / tgt.views.sum()
+        sa = ((ctl.likes + 5 * g_c) / (ctl.views + 5)).to_numpy(float)
+        sb = ((tgt.likes + 5 * g_t) / (tgt.views + 5)).to_numpy(float)
+        smoothed = stats.welch_test(
+            spark.createDataFrame(
+                [("control", float(v)) for v in sa] + [("target", float(v)) for v in sb], "arm string, x double"
+            ),
+            "x",
+        ).collect()[0]
+        assert summary.loc[(test_id, "t_test_smoothed"), "pvalue"] == pytest.approx(smoothed.p)
