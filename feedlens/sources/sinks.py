@@ -22,6 +22,12 @@ def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def _source_tag(source_folder: str) -> str:
+    """A short stable tag of a source folder (URIs as given, local paths made absolute)."""
+    key = source_folder if "://" in source_folder else os.path.abspath(source_folder)
+    return "src-" + hashlib.sha1(key.rstrip("/").encode()).hexdigest()[:10]
+
+
 def output_root(spark: SparkSession, source_folder: str) -> str:
     """Shared folder for the tables derived from one source folder.
 
@@ -32,8 +38,7 @@ def output_root(spark: SparkSession, source_folder: str) -> str:
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
         base = _join(spark.conf.get("spark.sql.warehouse.dir"), "feedlens")
-    tag = hashlib.sha1(os.path.abspath(source_folder).encode()).hexdigest()[:10]
-    return _join(base, f"src-{tag}")
+    return _join(base, _source_tag(source_folder))
 
 
 def checkpoint_root(spark: SparkSession, source_folder: str) -> str:
@@ -41,8 +46,7 @@ def checkpoint_root(spark: SparkSession, source_folder: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         return _join(output_root(spark, source_folder), "_checkpoints")
-    tag = hashlib.sha1(os.path.abspath(source_folder).encode()).hexdigest()[:10]
-    return _join(base, "feedlens", f"src-{tag}")
+    return _join(base, "feedlens", _source_tag(source_folder))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
