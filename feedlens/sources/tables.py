@@ -37,3 +37,10 @@ def message_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 def ab_tests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ab_tests")
+
+
+def register_views(spark: SparkSession, folder: str, names: tuple[str, ...] = tuple(SCHEMAS)) -> list[str]:
+    """Register the folder's tables as session views under their names, for ``spark.sql``."""
+    for name in names:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+    return list(names)

@@ -61,3 +61,11 @@ def test_age_bands_edges(spark):
     df = spark.createDataFrame([(25,), (26,), (55,), (56,), (None,)], "age int")
     got = [r[0] for r in df.select(C.band("age", C.ETL_AGE_BANDS)).collect()]
     assert got == ["0-25", "26-55", "26-55", "55+", None]
+
+
+def test_views_answer_sql(spark, sf001):
+    from tests.oracle import duckdb_result
+
+    tables.register_views(spark, sf001)
+    got = spark.sql("SELECT count(*) AS n FROM feed_actions WHERE action = 'like'").collect()[0].n
+    assert got == duckdb_result(sf001, "SELECT count(*) AS n FROM feed_actions WHERE action = 'like'").n[0]
