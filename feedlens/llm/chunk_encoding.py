@@ -7,8 +7,9 @@ passages of different documents fall into equal chunks wherever they stand.
    bit filter of fixed size.
 2. Texts without such a chunk share nothing: they are encoded where they are
    read.
-3. The chunks of the other texts are collected by content, and each distinct
-   chunk is encoded once in the whole corpus.
+3. The repeated chunks of the other texts are collected by content, and each
+   distinct one is encoded once in the whole corpus.  The stretches between them
+   are encoded where they are read.
 4. Chunks end anywhere, also inside words, where BPE would merge across the
    joint.  Joining a text's chunks therefore encodes the stretch around each
    joint again, widened on both sides (over whole chunks if need be) to the
@@ -22,6 +23,8 @@ corpus, sends more texts through step 3 and changes no id.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +34,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.llm.common import saved, slices, text_of
-from feedlens.llm.encoding import encoder, share_tokenizer
+from feedlens.llm.common import slices, text_of
+from feedlens.llm.encoding import WordEncoder, encoder, share_tokenizer
 
 #: Chunks take 512 bytes on average.
 CHUNK_BITS = 9
@@ -95,9 +98,14 @@ def _shared_filter(texts: DataFrame) -> Broadcast:
     return texts.sparkSession.sparkContext.broadcast(bits)
 
 
+def _shared(cut: list[bytes], bits: np.ndarray) -> list[bool]:
+    """Which chunks the filter holds."""
+    places = np.array([(xxhash.xxh3_64_intdigest(c) >> 1) % FILTER_BITS for c in cut], np.int64)
+    return (bits[places >> 6] >> (places & 63) & 1).astype(bool).tolist()
+
+
 def _shares(data: bytes, bits: np.ndarray) -> bool:
-    places = np.array([(xxhash.xxh3_64_intdigest(c) >> 1) % FILTER_BITS for c in chunks(data)], np.int64)
-    return bool(np.any(bits[places >> 6] >> (places & 63) & 1))
+    return any(_shared(chunks(data), bits))
 
 
 def encode_documents(
@@ -137,28 +145,58 @@ def encode_documents(
             digests = pa.array([xxhash.xxh3_128_digest(x) if _shares(x, bits.value) else None for x in data], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("_id"), digests], ["_id", "digest"]).filter(digests.is_valid())
 
-    def chunk_sharing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeated_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            cuts = [chunks(data) for data in batch.column("text").to_pylist()]
+            found = list({c for cut in cuts for c, hit in zip(cut, _shared(cut, bits.value)) if hit})
+            digests = [xxhash.xxh3_128_digest(c) for c in found]
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(found, pa.binary())], ["chunk", "data"])
+
+    def encode_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(shared)
+        for batch in slices(batches, "data"):
+            heads, ids, tails = _encode_inside(own, batch.column("data").to_pylist())
+            columns = [batch.column("chunk"), *(pa.array(x, pa.binary()) for x in (heads, ids, tails))]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "head", "ids", "tail"])
+
+    def outline_sharing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The texts with repeated chunks in order: their digests, and what lies between them encoded."""
+        own = encoder(shared)
         for batch in slices(batches, "text"):
-            rows = []
+            rows, between = [], []
             for data in set(batch.column("text").to_pylist()):
-                if _shares(data, bits.value):
+                cut = chunks(data)
+                hits = _shared(cut, bits.value)
+                if any(hits):
                     digest = xxhash.xxh3_128_digest(data)
-                    rows += [(digest, i, xxhash.xxh3_128_digest(c), c) for i, c in enumerate(chunks(data))]
-            columns = zip(*rows) if rows else ([], [], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(columns, (pa.binary(), pa.int32(), pa.binary(), pa.binary()))],
-                ["digest", "place", "chunk", "data"],
-            )
+                    for place, (hit, run) in enumerate(groupby(zip(hits, cut), key=itemgetter(0))):
+                        for k, (_, part) in enumerate(run if hit else [(hit, b"".join(c for _, c in run))]):
+                            # A stretch in between gets a key that no chunk has.
+                            key = xxhash.xxh3_128_digest(part) if hit else digest + place.to_bytes(4, "big")
+                            rows.append((digest, place, k, key))
+                            between.append(None if hit else part)
+            inside = iter(zip(*_encode_inside(own, [x for x in between if x is not None])))
+            parts = [next(inside) if x is not None else (None, None, None) for x in between]
+            columns = [*(zip(*rows) if rows else [[]] * 4), *(zip(*parts) if parts else [[]] * 3)]
+            types = [pa.binary(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], OUTLINE)
 
     alone = texts.mapInArrow(encode_alone, T.StructType([id_field, *rendered.fields]))
-    cut = texts.mapInArrow(chunk_sharing, "digest binary, place int, chunk binary, data binary")
-    once = saved(cut.groupBy("chunk").agg(F.first("data").alias("data")).mapInArrow(_chunk_encoder(shared), CHUNK_SCHEMA))
+    once = (
+        texts.mapInArrow(repeated_chunks, "chunk binary, data binary")
+        .groupBy("chunk")
+        .agg(F.first("data").alias("data"))
+        .mapInArrow(encode_chunks, "chunk binary, head binary, ids binary, tail binary")
+    )
+    outlines = texts.mapInArrow(
+        outline_sharing, "digest binary, place int, k int, chunk binary, own_head binary, own_ids binary, own_tail binary"
+    )
+    filled = outlines.join(once, "chunk", "left").select(
+        "digest", "place", "k", *(F.when(F.col("own_head").isNull(), F.col(c)).otherwise(F.col(f"own_{c}")).alias(c) for c in ("head", "ids", "tail"))
+    )
     joined = (
-        cut.groupBy("digest", "place")
-        .agg(F.first("chunk").alias("chunk"))
-        .join(once, "chunk")
-        .repartition("digest")
-        .sortWithinPartitions("digest", "place")
+        filled.repartition("digest")
+        .sortWithinPartitions("digest", "place", "k")
         .mapInArrow(_joiner(shared, render, rendered), T.StructType([T.StructField("digest", T.BinaryType()), *rendered.fields]))
     )
     sharing = texts.mapInArrow(digest_sharing, T.StructType([id_field, T.StructField("digest", T.BinaryType())]))
@@ -173,26 +211,21 @@ def _with_columns(batch: pa.RecordBatch, columns: dict[str, list], schema: T.Str
     return pa.RecordBatch.from_arrays([*batch.columns, *arrays], [*batch.schema.names, *schema.names])
 
 
-#: head: the text up to the first space (all of it without one); ids: of what lies between; tail: the text from the last space.
-CHUNK_SCHEMA = "chunk binary, head binary, ids binary, tail binary"
+OUTLINE = ["digest", "place", "k", "chunk", "own_head", "own_ids", "own_tail"]
 
 
-def _chunk_encoder(shared: Broadcast):
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(shared)
-        for batch in slices(batches, "data"):
-            heads, middles, tails = [], [], []
-            for data in batch.column("data").to_pylist():
-                first, last = _joint_free(data)
-                heads.append(data[:first])
-                middles.append(data[first:last].decode())
-                tails.append(data[last:] if first < len(data) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("chunk"), *(pa.array(x, pa.binary()) for x in (heads, own.encode(middles), tails))],
-                ["chunk", "head", "ids", "tail"],
-            )
+def _encode_inside(own: WordEncoder, parts: list[bytes]) -> tuple[list[bytes], list[bytes], list[bytes | None]]:
+    """Heads, ids and tails of parts of texts.
 
-    return encode
+    The head goes up to the first space and the tail starts at the last one; the
+    ids are of what lies between.  A part without a space is all head, and its
+    tail is None.
+    """
+    places = [_joint_free(data) for data in parts]
+    ids = own.encode([data[a:b].decode() for data, (a, b) in zip(parts, places)])
+    narrow = [np.frombuffer(x, "<u4").astype(own.id_type).tobytes() for x in ids]
+    tails = [data[b:] if a < len(data) else None for data, (a, b) in zip(parts, places)]
+    return [data[:a] for data, (a, _) in zip(parts, places)], narrow, tails
 
 
 def _joint_free(data: bytes) -> tuple[int, int]:
@@ -215,7 +248,7 @@ def _word_ends(data: bytes, at: int, step: int) -> Iterator[int]:
 def _joiner(shared: Broadcast, render: Render, rendered: T.StructType):
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(shared)
-        digest, pending, ids = None, b"", []
+        digest, pending, ids, last = None, b"", [], None
         done: list[tuple[bytes, bytes]] = []
         size = 0
 
@@ -230,8 +263,11 @@ def _joiner(shared: Broadcast, render: Render, rendered: T.StructType):
             return _with_columns(batch, render(own, [x for _, x in done]), rendered)
 
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("digest", "head", "ids", "tail"))
-            for at, head, middle, tail in zip(*columns):
+            columns = (batch.column(c).to_pylist() for c in ("digest", "place", "k", "head", "ids", "tail"))
+            for at, place, k, head, middle, tail in zip(*columns):
+                if (at, place, k) == last:  # the same text, met by another task
+                    continue
+                last = at, place, k
                 if at != digest:
                     if digest is not None:
                         closed()
@@ -243,7 +279,7 @@ def _joiner(shared: Broadcast, render: Render, rendered: T.StructType):
                 pending += head
                 if tail is not None:
                     ids.extend(own.encode([pending.decode()]))
-                    ids.append(middle)
+                    ids.append(np.frombuffer(middle, own.id_type).astype("<u4").tobytes())
                     pending = tail
         if digest is not None:
             closed()

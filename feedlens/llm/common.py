@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,23 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class Shared:
+    """A broadcast value of any class, whether or not the workers have this library installed.
+
+    A reused worker keeps the value between tasks.
+    """
+
+    def __init__(self, spark: SparkSession, value: object):
+        self.sent = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    @property
+    def value(self) -> object:
+        held = self.sent.value
+        if "value" not in held:
+            held["value"] = cloudpickle.loads(held["pickled"])
+        return held["value"]
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the values of ``column`` take about ``limit`` bytes each.
 

@@ -20,9 +20,11 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Words remembered by a worker; about 200 bytes each.
-MEMORY_WORDS = 600_000
+MEMORY_WORDS = 1_500_000
 #: Longer words are encoded each time, so a few of them can't fill the memory.
 LONGEST_WORD = 64
+#: Signs that tokenizers split from a letter before them, and that end no special token.
+MARKS = ".,;:!?*#$%&()"
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -51,8 +53,12 @@ class WordEncoder:
         self.memory_words = memory_words
         self.memory: dict[str, bytes] = {"": b""}
         one = self.tokenizer.encode("a", add_special_tokens=False).ids
+        self.tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
+        #: The smallest integer type that holds every id.
+        self.id_type = "<u2" if len(self.tokens) <= 1 << 16 else "<u4"
         #: Whether white space only separates words (else a word carries the space before it).
         self.drops_space = self.tokenizer.encode(" a\na ", add_special_tokens=False).ids == one + one
+        self.lowers = self.tokenizer.encode("A", add_special_tokens=False).ids == one
 
     def words(self, text: str) -> list[str]:
         """Cut a text where the tokenizer always cuts it too."""
@@ -63,21 +69,36 @@ class WordEncoder:
             return re.split(r"(?<=\S)(?= )", text)
         return text.replace(" ", "\0 ").split("\0")
 
+    def parts(self, word: str) -> tuple[str, str]:
+        """A word as stem and closing marks, which are encoded apart; the stem in the form that the tokenizer sees."""
+        stem = word.rstrip(MARKS)
+        if not stem[-1:].lower().isalpha():  # some capitals become a letter and a mark
+            stem = word
+        marks = word[len(stem) :]
+        return (stem.lower() if self.lowers and stem.isascii() else stem), marks
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.words(text) for text in texts]
         known = self.memory
-        new = list(set().union(*split).difference(known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((word, array("I", x.ids).tobytes()) for word, x in zip(new, found))
+        new = set().union(*split).difference(known)
+        parts = {word: self.parts(word) for word in new}
+        unmet = list({part for pair in parts.values() for part in pair}.difference(known))
+        found = self.tokenizer.encode_batch_fast(unmet, add_special_tokens=False)
+        known.update((part, array("I", x.ids).tobytes()) for part, x in zip(unmet, found))
+        known.update((word, known[stem] + known[marks]) for word, (stem, marks) in parts.items() if word is not stem)
         out = [b"".join(map(known.__getitem__, words)) for words in split]
         if len(known) > self.memory_words:
             known.clear()
             known[""] = b""
         else:
-            for word in new:
+            for word in new.union(unmet):
                 if len(word) > LONGEST_WORD:
                     del known[word]
         return out
 
     def decode(self, ids: list[bytes]) -> list[str]:
-        return self.tokenizer.decode_batch([array("I", x).tolist() for x in ids], skip_special_tokens=False)
+        """The texts as the tokenizer decodes them, special tokens included."""
+        lists = [array("I", x).tolist() for x in ids]
+        if self.tokenizer.decoder is None:  # then the library puts spaces between the tokens
+            return [" ".join(map(self.tokens.__getitem__, x)) for x in lists]
+        return self.tokenizer.decode_batch(lists, skip_special_tokens=False)

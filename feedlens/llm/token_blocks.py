@@ -49,7 +49,8 @@ def pack(values: np.ndarray, percentile: float = PERCENTILE) -> tuple[int, int,
         return 0, 0, b"", b"", b""
     base = int(values.min())
     rest = (values - np.uint32(base)).astype(np.uint64)
-    fits = np.searchsorted(np.sort(rest), np.uint64(1) << np.arange(33, dtype=np.uint64))  # differences below 2**w
+    # How many differences lie below each power of two.
+    fits = np.searchsorted(np.sort(rest.astype(np.uint32)), np.uint64(1) << np.arange(33, dtype=np.uint64))
     width = int(np.argmax(fits >= percentile * len(rest)))
     outliers = np.flatnonzero(rest >> np.uint64(width))
     low = np.zeros(-(-len(rest) // 8) * 8, np.uint64)
