@@ -165,15 +165,17 @@ def fit_languages(docs: DataFrame, text_column: str = "text", language_column: s
     return LanguageModel(features(counts), np.array([row["language"] for row in rows], object))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column: str = "text") -> DataFrame:
-    """Add lang_pred and score (0 to 1) to each row, in place of columns of these names.
+def identify_languages(
+    docs: DataFrame, model: LanguageModel | None, text_column: str = "text", prediction: str = "lang_pred", score: str = "score"
+) -> DataFrame:
+    """Add the columns ``prediction`` and ``score`` (0 to 1) to each row, in place of any with these names.
 
     The text alone decides.  Texts without a letter, null ones too, are ``und``
     with score 0, and so is everything without a model.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(prediction, score)
     shared = Shared(docs.sparkSession, model)
-    names = [*docs.columns, "lang_pred", "score"]
+    names = [*docs.columns, prediction, score]
     place = docs.columns.index(text_column)
 
     def predicted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,5 +188,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column
                 languages[known], scores[known] = own.predict(features(np.stack([trigram_counts(texts[i]) for i in known])))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(scores)], names)
 
-    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    added = [T.StructField(prediction, T.StringType()), T.StructField(score, T.DoubleType())]
     return docs.mapInArrow(predicted, T.StructType([*docs.schema.fields, *added]))

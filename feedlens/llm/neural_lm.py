@@ -243,7 +243,9 @@ def _unflattened(values: np.ndarray, like: LogBilinear) -> LogBilinear:
     return LogBilinear(*(part.reshape(x.shape) for part, x in zip(parts, vars(like).values())))
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", held_words: int = HELD_WORDS
+) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score every row.
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens that
@@ -259,7 +261,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     )
     training = texts.where(~F.col("held_out")).select("text")
     counts = saved(word_counts(training))
-    vocabulary = collect_vocabulary(counts, training.count())
+    vocabulary = collect_vocabulary(counts, training.count(), held_words)
     model = train(training, vocabulary)
     shared = Shared(docs.sparkSession, (vocabulary, model, model.normalisers()))
 
