@@ -1,14 +1,11 @@
 """Quality rules on documents and on lines that many documents of a host share.
 
 Menus, footers and notices repeat on page after page of a host.  A line is
-common when more than a limit of the host's documents hold it.  Common lines
-count as removed, and a document that keeps too little is rejected.
-
-Copies of one document say nothing about their lines, and deduplication deals
-with them.  Documents therefore count by their *kind*: rows whose smallest word
-hash agrees are one kind, which holds for copies and for most near copies.  A
-line's count is the effective number of kinds, (sum n)^2 / sum n^2 over the
-rows n of each kind; it equals the number of documents if all differ.
+common when more of the host's documents hold it than a limit allows.  Common
+lines count as removed, and a document that keeps too little is rejected.
+
+Copies of one text count once: they say nothing about its lines, and
+deduplication deals with them.
 """
 
 from __future__ import annotations
@@ -18,8 +15,9 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.common import saved, text_of
 
-#: A line in more documents of one host is common.
+#: A line is common in more of a host's texts than this number and this share of them.
 LINE_LIMIT = 20
+LINE_SHARE = 0.01
 #: A document needs this share of its words outside common lines.
 LEAST_SHARE = 0.3
 SPACES = " \t\n\x0b\f\r"
@@ -69,6 +67,7 @@ def quality_verdicts(
     text_column: str = "text",
     host_column: str = "source",
     line_limit: int = LINE_LIMIT,
+    line_share: float = LINE_SHARE,
     least_share: float = LEAST_SHARE,
 ) -> DataFrame:
     """One row per document with its counts and the verdict.
@@ -90,7 +89,7 @@ def quality_verdicts(
         repeated_window_words(F.col("words")).alias("n_repeat_words"),
     )
 
-    common = common_line_words(rows, line_limit)
+    common = common_line_words(rows, line_limit, line_share)
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.col("n_common_words")
     return (
@@ -102,22 +101,22 @@ def quality_verdicts(
     )
 
 
-def common_line_words(rows: DataFrame, line_limit: int) -> DataFrame:
-    """Documents (``_id``) with common lines and the number of words in them (``n_common_words``)."""
+def common_line_words(rows: DataFrame, line_limit: int, line_share: float) -> DataFrame:
+    """Documents (``_id``) with common lines and the number of words in them (``n_common_words``).
+
+    Lines are compared in lower case with single spaces.
+    """
     spaced = F.translate(F.lower("text"), SPACES.replace("\n", ""), " " * 5)
-    kind = F.array_min(F.transform(F.array_distinct(F.split(F.translate("text", SPACES, " " * 6), " ")), lambda w: F.xxhash64(w)))
     lines = (
-        rows.select("doc_id", "host", kind.alias("kind"), F.explode(F.split(spaced, "\n")).alias("line"))
-        .select("doc_id", "host", "kind", F.trim(F.regexp_replace("line", " +", " ")).alias("line"))
+        rows.select("doc_id", "host", F.xxhash64("text").alias("copy"), F.explode(F.split(spaced, "\n")).alias("line"))
+        .select("doc_id", "host", "copy", F.trim(F.regexp_replace("line", " +", " ")).alias("line"))
         .where("line <> ''")
-        .select("doc_id", "host", "kind", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("words"))
-    )
-    lines = saved(lines.groupBy("doc_id", "host", "kind", "line").agg(F.sum("words").alias("words")))
-    kinds = lines.groupBy("host", "line", "kind").agg(F.count("*").cast("double").alias("n"))
-    common = (
-        kinds.groupBy("host", "line")
-        .agg((F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("documents"))
-        .where(F.col("documents") > line_limit)
+        .select("doc_id", "host", "copy", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("words"))
     )
+    lines = saved(lines)
+    texts = lines.groupBy("host", "line", "copy").count().groupBy("host", "line").count().where(F.col("count") > line_limit)
+    hosts = rows.select("host", F.xxhash64("text").alias("copy")).distinct().groupBy("host").agg(F.count("*").alias("texts"))
+    common = texts.alias("t").join(hosts.alias("h"), F.expr("t.host <=> h.host")).where(F.col("count") > line_share * F.col("texts"))
+    common = common.select(F.col("t.host").alias("host"), "line")
     found = lines.alias("a").join(common.alias("b"), F.expr("a.line = b.line and a.host <=> b.host"), "left_semi")
     return found.groupBy(F.col("doc_id").alias("_id")).agg(F.sum("words").alias("n_common_words"))

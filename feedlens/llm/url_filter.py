@@ -77,22 +77,24 @@ def host_reputation(outcomes: DataFrame, suffixes: tuple[str, ...] = ()) -> Data
     hosts = with_levels(hosts.agg(F.count("*").alias("pages"), F.sum(F.col("good").cast("long")).alias("good_pages")), suffixes)
     hosts = hosts.withColumn("web", F.lit("web"))
     web = hosts.groupBy("web").agg(((F.sum("good_pages") + 1) / (F.sum("pages") + 2)).alias("prior"))
-    above, key = hosts.join(F.broadcast(web), "web"), ["web"]
+    above, key = hosts.join(F.broadcast(web.withColumn("doubt", F.lit(0.0))), "web"), ["web"]
     for level in LEVELS:
         key = [*key, level]
         groups = above.groupBy(*key).agg(
-            F.sum("pages").alias("n"), F.sum("good_pages").alias("k"), F.first("prior").alias("prior")
+            F.sum("pages").alias("n"), F.sum("good_pages").alias("k"), F.first("prior").alias("prior"), F.first("doubt").alias("doubt")
         )
         weights = groups.groupBy(*key[:-1]).agg(_prior_pages().alias("weight"))
         groups = groups.join(weights, key[:-1])
         a = F.col("k") + F.col("prior") * F.col("weight")
         total = F.col("n") + F.col("weight")
-        groups = groups.select(*key, "n", "k", (a / total).alias("share"), total.alias("total"))
-        if level == LEVELS[-1]:
-            share = F.col("share")
-            upper = F.least(share + BOUND_DEVIATIONS * F.sqrt(share * (1 - share) / (F.col("total") + 1)), F.lit(1.0))
-            return groups.select("host", F.col("n").alias("pages"), F.col("k").alias("good_pages"), "share", upper.alias("upper_share"))
-        above = above.drop("prior").join(groups.select(*key, F.col("share").alias("prior")), key)
+        groups = groups.select(*key, "n", "k", (a / total).alias("share"), total.alias("total"), (F.col("weight") / total).alias("lent"), "doubt")
+        # The posterior's variance, and the part of the level above's that its share of the evidence lends.
+        variance = F.col("share") * (1 - F.col("share")) / (F.col("total") + 1) + F.pow("lent", F.lit(2)) * F.col("doubt")
+        groups = groups.withColumn("doubt", variance)
+        if level != LEVELS[-1]:
+            above = above.drop("prior", "doubt").join(groups.select(*key, F.col("share").alias("prior"), "doubt"), key)
+    upper = F.least(F.col("share") + BOUND_DEVIATIONS * F.sqrt("doubt"), F.lit(1.0))
+    return groups.select("host", F.col("n").alias("pages"), F.col("k").alias("good_pages"), "share", upper.alias("upper_share"))
 
 
 def _prior_pages() -> Column:
