@@ -96,12 +96,12 @@ def count_below(counts: DataFrame, keys: Sequence[str], x: str, weight: str, ran
     probs = [i / ranges for i in range(1, ranges)]
     edges = counts.groupBy(*keys).agg(F.percentile_approx(x, probs, 10_000).alias("_edges"))
     # One row of cuts per key; keys may be null (a key of their own), so joins are null-safe.
-    cut = _join_on_keys(counts, edges, keys)
+    cut = _join_on_keys(counts, F.broadcast(edges), keys)
     cut = cut.withColumn("_range", F.size(F.filter("_edges", lambda e: e < F.col(x)))).drop("_edges")
     totals = cut.groupBy(*keys, "_range").agg(F.sum(weight).alias("_range_total"))
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_offset", F.coalesce(F.sum("_range_total").over(before), F.lit(0.0))).drop("_range_total")
-    cut = _join_on_keys(cut, totals, [*keys, "_range"])
+    cut = _join_on_keys(cut, F.broadcast(totals), [*keys, "_range"])
     inside = Window.partitionBy(*keys, "_range").orderBy(x).rowsBetween(Window.unboundedPreceding, -1)
     below = F.col("_offset") + F.coalesce(F.sum(weight).over(inside), F.lit(0.0))
     return cut.withColumn(f"{weight}_below", below).drop("_range", "_offset")
@@ -153,13 +153,13 @@ def mann_whitney(
         *out_keys,
         n_c.cast("long").alias("n_control"),
         n_t.cast("long").alias("n_target"),
-        F.when(n_c > 0, F.col("u")).alias("u"),
+        F.when((n_c > 0) & (n_t > 0), F.col("u")).alias("u"),
         z.alias("z"),
         normal_p_two_sided(z).alias("p"),
     )
 
 
-def distributed_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], ranges: int = 64) -> DataFrame:
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], ranges: int = 64) -> DataFrame:
     """Exact, linearly interpolated percentiles per key, as an array ``_q`` in the order of ``probs``.
 
     The value at position p * (n - 1) of the sorted non-null values, as
@@ -178,7 +178,7 @@ def distributed_percentiles(df: DataFrame, keys: Sequence[str], value: str, prob
     totals = counts.groupBy(*work).agg(F.sum("_c").alias("_n"))
     sides = totals.select(*[F.col(k).alias(f"_t{i}") for i, k in enumerate(work)], "_n")
     cond = [counts[k].eqNullSafe(sides[f"_t{i}"]) for i, k in enumerate(work)]
-    spans = counts.join(sides, on=cond, how="inner")
+    spans = counts.join(F.broadcast(sides), on=cond, how="inner")  # one row per key
     first, last = F.col("_c_below"), F.col("_c_below") + F.col("_c")
     wanted = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
     marks = F.transform(
@@ -204,29 +204,6 @@ def distributed_percentiles(df: DataFrame, keys: Sequence[str], value: str, prob
     return out.drop("_all") if not keys else out
 
 
-IN_MEMORY_DISTINCT_LIMIT = 1_000_000
-
-
-def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                      in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
-    """Exact, linearly interpolated percentiles per key, as an array ``_q`` in the order of ``probs``.
-
-    Spark's ``percentile`` keeps a map of a group's distinct values in the
-    task that finishes the group.  A first cheap pass measures the largest
-    number of distinct values in any group (HyperLogLog, one row out); up to
-    ``in_memory_limit`` that map is small and ``percentile`` is used, beyond
-    it :func:`distributed_percentiles`, which never gathers a group's values.
-    Null values are skipped; groups without a value give no row.
-    """
-    keys = list(keys)
-    x = F.col(value).cast("double")
-    data = df.where(x.isNotNull())
-    widest = data.groupBy(*keys).agg(F.approx_count_distinct(x, 0.05).alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is None or widest <= in_memory_limit:
-        return data.groupBy(*keys).agg(F.percentile(x, [float(p) for p in probs]).alias("_q"))
-    return distributed_percentiles(data, keys, value, probs)
-
-
 def quartiles(c: Column) -> Column:
     """Exact, linearly interpolated 25th, 50th and 75th percentiles (an aggregate)."""
     return F.percentile(c, [0.25, 0.5, 0.75])
@@ -237,15 +214,15 @@ def box_stats(long: DataFrame, keys: Sequence[str], value: str = "value") -> Dat
 
     q1, median, q3 are interpolated at p * (n - 1); whiskers are the most
     extreme values within 1.5 IQR of the quartiles; outliers counts the values
-    beyond them.  Nulls are skipped.  Two aggregations: quartiles per key,
+    beyond them.  Nulls are skipped; a group of nulls has n = 0.  Two aggregations: quartiles per key,
     then the whiskers on a join back by key.
     """
     x = F.col(value).cast("double")
-    data = long.where(x.isNotNull()).select(*keys, x.alias("_v"))
+    data = long.select(*keys, x.alias("_v"))
     q = exact_percentiles(data, keys, "_v", [0.25, 0.5, 0.75])
     q = q.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    sizes = data.groupBy(*keys).agg(F.count("*").alias("n"))
-    q = _join_on_keys(sizes, q, keys)
+    sizes = data.groupBy(*keys).agg(F.count("_v").alias("n"))
+    q = _join_on_keys(sizes, q, keys, "left")
     iqr = F.col("q3") - F.col("q1")
     lo = F.col("q1") - 1.5 * iqr
     hi = F.col("q3") + 1.5 * iqr
@@ -265,17 +242,17 @@ def box_stats(long: DataFrame, keys: Sequence[str], value: str = "value") -> Dat
 
 
 def describe(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max per key; nulls skipped."""
+    """count, mean, sample std, min, interpolated quartiles and max per key; nulls skipped, a group of nulls has n = 0."""
     x = F.col(value).cast("double")
-    data = long.where(x.isNotNull()).select(*keys, x.alias("_v"))
+    data = long.select(*keys, x.alias("_v"))
     moments = data.groupBy(*keys).agg(
-        F.count("*").alias("n"),
+        F.count("_v").alias("n"),
         F.avg("_v").alias("mean"),
         F.stddev_samp("_v").alias("std"),
         F.min("_v").alias("min"),
         F.max("_v").alias("max"),
     )
-    out = _join_on_keys(moments, exact_percentiles(data, keys, "_v", [0.25, 0.5, 0.75]), keys)
+    out = _join_on_keys(moments, exact_percentiles(data, keys, "_v", [0.25, 0.5, 0.75]), keys, "left")
     return out.select(
         *keys, "n", "mean",
         F.when(F.col("n") >= 2, F.col("std")).alias("std"),
@@ -285,14 +262,14 @@ def describe(long: DataFrame, keys: Sequence[str], value: str = "value") -> Data
     )
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two per-key tables whose keys may be null (a key of its own)."""
     keys = list(keys)
     if not keys:
-        return left.join(right, how="inner")
+        return left.join(right, how=how)
     r = right.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)], *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(r[f"_r{i}"]) for i, k in enumerate(keys)]
-    return left.join(r, on=cond, how="inner").drop(*[f"_r{i}" for i in range(len(keys))])
+    return left.join(r, on=cond, how=how).drop(*[f"_r{i}" for i in range(len(keys))])
 
 
 def pearson(a: Column, b: Column) -> tuple[Column, Column]:

@@ -48,7 +48,7 @@ def test_arms(tests: DataFrame) -> DataFrame:
 def validate_tests(tests: DataFrame) -> None:
     """Raise ValueError for register rows whose arms coincide or whose window is empty."""
     bad = tests.where((F.col("control_group") == F.col("target_group")) | (F.col("start_time") >= F.col("end_time")))
-    rows = bad.select("test_id").limit(20).collect()
+    rows = bad.select("test_id").collect()
     if rows:
         raise ValueError(f"invalid experiment register rows: {[r.test_id for r in rows]}")
 
@@ -70,13 +70,19 @@ def experiment_units(feed: DataFrame, tests: DataFrame, window: tuple | None = N
 
 
 def register_window(tests: DataFrame) -> tuple:
-    """Earliest start and latest end over the register (one row read from a small table)."""
-    row = tests.agg(F.min("start_time"), F.max("end_time")).first()
+    """Earliest start and latest end over the register, as text in the session's time zone.
+
+    Timestamps that reach Python turn into the machine's local time; text stays what it is.
+    """
+    row = tests.agg(F.min("start_time").cast("string"), F.max("end_time").cast("string")).first()
     return row[0], row[1]
 
 
-def arm_summary(units: DataFrame, split: float = 0.22) -> DataFrame:
-    """Per test and arm: units, units with CTR, median CTR and shares at or below / above ``split``."""
+def arm_summary(units: DataFrame, split: float = 0.22, tests: DataFrame | None = None) -> DataFrame:
+    """Per test and arm: units, units with CTR, median CTR and shares at or below / above ``split``.
+
+    With ``tests`` every registered arm has its row; those without units count 0.
+    """
     ctr = F.col("ctr")
     out = units.groupBy("test_id", "arm").agg(
         F.count("*").alias("users"),
@@ -88,6 +94,8 @@ def arm_summary(units: DataFrame, split: float = 0.22) -> DataFrame:
         "test_id", "arm", F.col("_q")[0].alias("median_ctr")
     )
     out = out.join(medians, on=["test_id", "arm"], how="left")
+    if tests is not None:
+        out = test_arms(tests).select("test_id", "arm").join(out, on=["test_id", "arm"], how="left").fillna(0, ["users", "n", "_low", "_high"])
     return out.select(
         "test_id", "arm", "users", "n", "median_ctr",
         C.percent("_low", "n").alias("low_pct"), C.percent("_high", "n").alias("high_pct"),
@@ -196,43 +204,52 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
+def _numbered(units: DataFrame, seed: int, groups: int = 64) -> DataFrame:
+    """Number the units of each arm from 0 (``position``) in the order of a hash, without sorting an arm in one task."""
+    order = F.xxhash64(F.lit(seed), "user_id")
+    rows = units.withColumn("_order", order).withColumn("_group", F.pmod("_order", F.lit(groups)))
+    sizes = rows.groupBy("arm", "_group").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy("arm").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("arm", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("arm", "_group").orderBy("_order", "user_id")
+    placed = rows.withColumn("_row", F.row_number().over(inside)).join(F.broadcast(starts), ["arm", "_group"])
+    return placed.select("arm", "ctr", (F.col("_start") + F.col("_row") - 1).alias("position"))
+
+
 def aa_test(units: DataFrame, iterations: int = 10_000, sample_size: int = 500, seed: int = 42) -> DataFrame:
     """Welch t-tests of many equal-size random draws without replacement from the two arms.
 
-    Each draw keeps the s units with the smallest hash u(seed, iteration,
-    user) per arm, s = min(sample_size, floor(n / 2)) for the smaller arm.
-    Only units below a generous threshold (mean s + 6 sqrt(s) + 20 per draw)
-    are materialised and ranked; a draw that falls short of s, which is
-    vanishingly rare, is redone from all of its arm's units, so every sample
-    is exactly the s smallest hashes.
+    The units of each arm are numbered once.  An iteration draws positions by
+    hash and keeps the first s distinct ones per arm, s = min(sample_size,
+    floor(n / 2)) for the smaller arm.  Three times as many positions as needed
+    hold s distinct ones however small the arm is.  The work depends on the
+    number of draws, not on the number of users.
     """
     rows = units.where(F.col("ctr").isNotNull()).select("user_id", "arm", "ctr")
-    size = rows.groupBy("arm").count().select(F.least(F.lit(sample_size), F.floor(F.min("count") / 2)).cast("long")).scalar()
-    n_arm = rows.groupBy("arm").agg(F.count("*").alias("_n")).withColumn("_s", size)
-    s = F.col("_s")
-    keep = F.least(F.lit(1.0), (s + 6 * F.sqrt(s.cast("double")) + 20) / F.col("_n"))
-    # One row per arm: broadcasting it is bounded by the number of arms.
-    sized = _spread(rows.join(F.broadcast(n_arm), on="arm", how="inner").withColumn("_keep", keep))
-    draws = sized.select(
-        "user_id", "arm", "ctr", "_keep", "_s", F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("iteration")
+    sizes = rows.groupBy("arm").agg(F.count("*").alias("_n"))
+    arms = sizes.agg(F.collect_list(F.struct("arm", "_n"))).scalar()  # two entries
+    size = sizes.select(F.least(F.lit(sample_size), F.floor(F.min("_n") / 2)).cast("int")).scalar()
+    draws = _spread(units.sparkSession.range(1, iterations + 1).select(F.col("id").cast("int").alias("iteration")))
+    draws = draws.select("iteration", F.inline(arms)).withColumn("_s", size).where(F.col("_s") > 0)
+    drawn = F.transform(
+        F.sequence(F.lit(1), 3 * F.col("_s") + 64),
+        lambda k: F.pmod(F.xxhash64(F.lit(seed), F.col("iteration"), F.col("arm"), k), F.col("_n")),
     )
-    draws = draws.withColumn("_u", C.hash_uniform(F.lit(seed), F.col("iteration"), F.col("arm"), F.col("user_id")))
-    cand = draws.where(F.col("_u") < F.col("_keep"))
-    short = cand.groupBy("iteration", "arm", "_s").count().where(F.col("count") < F.col("_s")).select("iteration", "arm")
-    redo = rows.join(F.broadcast(n_arm.select("arm", "_s")), on="arm").join(short, on="arm", how="inner").withColumn(
-        "_u", C.hash_uniform(F.lit(seed), F.col("iteration"), F.col("arm"), F.col("user_id"))
-    )
-    cols = ["iteration", "arm", "user_id", "ctr", "_u", "_s"]
-    pool = cand.join(short, on=["iteration", "arm"], how="left_anti").select(*cols).unionByName(redo.select(*cols))
-    rank = Window.partitionBy("iteration", "arm").orderBy("_u", "user_id")
-    sample = pool.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= F.col("_s"))
+    draws = draws.select("iteration", "arm", F.explode(F.slice(F.array_distinct(drawn), 1, F.col("_s"))).alias("position"))
+    sample = draws.join(_numbered(rows, seed), ["arm", "position"])
     out = stats.welch_test(sample, "ctr", keys=["iteration"])
-    return out.select(F.col("iteration").cast("int"), "n_control", "n_target", "t", "p")
+    return out.select("iteration", "n_control", "n_target", "t", "p")
 
 
-def false_positive_share(aa: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """Share of A/A iterations with p <= alpha."""
-    return aa.agg(F.avg((F.col("p") <= alpha).cast("double")).alias("share"), F.count("*").alias("iterations"))
+def false_positive_share(aa: DataFrame, test_id: int, alpha: float = 0.05) -> DataFrame:
+    """How many A/A iterations could be tested, how many find a difference, and their share (null if none could)."""
+    tested, rejected = F.count("p"), F.count_if(F.col("p") <= alpha)
+    return aa.agg(
+        F.lit(test_id).cast("long").alias("test_id"),
+        tested.alias("tested"),
+        rejected.alias("rejected"),
+        F.try_divide(rejected, tested).alias("share"),
+    )
 
 
 def poisson_bootstrap(units: DataFrame, n_bootstrap: int = 2000, seed: int = 42) -> DataFrame:

@@ -68,8 +68,8 @@ def audience_composition(profiles: DataFrame, dims: tuple[str, ...] = ("gender",
 
 def leading_value(df: DataFrame, column: str) -> Column:
     """The most frequent value of ``column`` (ties to the smaller value), as a scalar subquery."""
-    counts = df.groupBy(column).agg(F.count("*").alias("_n"))
-    return counts.orderBy(F.col("_n").desc(), F.col(column).asc_nulls_last()).limit(1).select(column).scalar()
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_n"))
+    return counts.orderBy(F.col("_n").desc(), F.col(column)).limit(1).select(column).scalar()
 
 
 def top_segments(profiles: DataFrame, k_countries: int = 5, k_cities: int = 7, k_rest: int = 7) -> DataFrame:
@@ -240,7 +240,7 @@ def histogram(df: DataFrame, column: str, bins: int = 20, by: str | None = None)
     data = data.withColumn("_i", F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
     i, v = F.col("_i"), F.col("_x")
     data = data.withColumn(
-        "bin", F.when(v < edge(i), i - 1).when((v >= edge(i + 1)) & (i < bins - 1), i + 1).otherwise(i)
+        "bin", F.when(width == 0, i).when(v < edge(i), i - 1).when((v >= edge(i + 1)) & (i < bins - 1), i + 1).otherwise(i)
     )
     counts = data.groupBy(*keys, "bin").agg(F.count("*").alias("n")).alias("c")
     groups = df.select(*keys).distinct() if by else df.sparkSession.range(1).drop("id")
@@ -298,3 +298,18 @@ def age_density_by_source(profiles: DataFrame, max_age: int = 60, grid: int = 10
 def post_joint_distribution(posts: DataFrame, bins: int = 20) -> DataFrame:
     """Cell counts of post views against likes on a bins x bins grid (the scatter behind the post review)."""
     return stats.joint_distribution(posts, "views", "likes", bins)
+
+
+def size_cell(n: Column) -> Column:
+    """The count with all but its three leading binary digits set to 0, so cells widen with size."""
+    dropped = F.greatest(F.length(F.bin(n)) - 3, F.lit(0))
+    return F.call_function("shiftleft", F.call_function("shiftright", n, dropped), dropped)
+
+
+def post_scatter_by_quartile(posts: DataFrame) -> DataFrame:
+    """Posts per cell of views and likes within each quartile of views."""
+    return (
+        quantile_bins(posts, "views", 4, "quartile")
+        .groupBy("quartile", size_cell(F.col("views")).alias("views_lo"), size_cell(F.col("likes")).alias("likes_lo"))
+        .agg(F.count("*").alias("n"))
+    )

@@ -19,6 +19,10 @@ from feedlens.functions.stl import STLParams, stl
 from feedlens.session import ship_library
 
 
+#: Sketches have 2**14 registers: a relative standard error of about 0.7 %.
+SKETCH_LOG_SIZE = 14
+
+
 def daily_activity_series(feed: DataFrame, as_of="2025-05-04") -> DataFrame:
     """Distinct users and posts per UTC date before ``as_of``."""
     before = dt.datetime.combine(C.as_date(as_of), dt.time())
@@ -51,52 +55,28 @@ def hour_of_day_profile(feed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct(df: DataFrame, keys: list[str], column: str, rsd: float, exact_below: int = 1_000) -> DataFrame:
-    """Distinct ``column`` per key by HyperLogLog++, recounted exactly where the estimate is small.
+def approx_distinct(df: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
+    """Distinct ``column`` per key, estimated by one mergeable sketch per key.
 
-    Sketches are merged map-side, so a large group never has to meet in one
-    task.  Small groups, where a single hash collision is a large relative
-    error, are recounted from distinct (key, value) pairs; their list is
-    bounded by the number of groups.
+    A sketch lists its first values before it turns to registers, so small
+    groups are exact.  Sketches are merged map-side, so a large group never has
+    to meet in one task.
     """
-    sketched = df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("n"))
-    small = sketched.where(F.col("n") <= exact_below).select(*keys)
-    exact = df.join(small, on=keys, how="left_semi").groupBy(*keys).agg(F.count_distinct(column).alias("n"))
-    return sketched.where(F.col("n") > exact_below).unionByName(exact)
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LOG_SIZE)).alias(name))
 
 
-def approx_daily_users(feed: DataFrame, messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily feed users and senders by HyperLogLog++ (relative std error ``rsd``), exact when small."""
+def approx_daily_users(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Estimated daily feed users and senders."""
     users = feed.select(F.lit("feed").alias("product"), "user_id", "time").unionByName(
         messages.select(F.lit("messenger").alias("product"), "user_id", "time")
     )
     days = users.select("product", "user_id", C.utc_date("time").alias("day"))
-    return approx_distinct(days, ["product", "day"], "user_id", rsd).withColumnRenamed("n", "users")
-
+    return approx_distinct(days, ["product", "day"], "user_id", "users")
 
-def approx_post_reach(feed: DataFrame, sketch_above_rows: int = 50_000, rsd: float = 0.01,
-                      recount_below: int = 1_000) -> DataFrame:
-    """Distinct viewers per post: exact for ordinary posts, HyperLogLog++ for very large ones.
 
-    A cheap first pass counts view rows per post (combined map-side).  Posts
-    with more than ``sketch_above_rows`` views, a list bounded by rows /
-    threshold, are counted by sketch; every other post exactly, through
-    distinct (post, user) pairs.  A sketched post whose estimate is at most
-    ``recount_below`` (many views by few users) is recounted exactly, so small
-    audiences are always exact.
-    """
-    views = feed.where(C.is_view()).select("post_id", "user_id")
-    per_post = views.groupBy("post_id").agg(F.count("*").alias("_rows"))
-    big = per_post.where(F.col("_rows") > sketch_above_rows).select("post_id")
-    sketched = views.join(big, on="post_id", how="left_semi").groupBy("post_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("reach")
-    )
-    small = sketched.where(F.col("reach") <= recount_below).select("post_id")
-    exact_ids = views.join(big, on="post_id", how="left_anti").unionByName(
-        views.join(small, on="post_id", how="left_semi")
-    )
-    exact = exact_ids.groupBy("post_id").agg(F.count_distinct("user_id").alias("reach"))
-    return exact.unionByName(sketched.where(F.col("reach") > recount_below))
+def approx_post_reach(feed: DataFrame) -> DataFrame:
+    """Estimated number of distinct viewers per post."""
+    return approx_distinct(feed.where(C.is_view()), ["post_id"], "user_id", "reach")
 
 
 def fill_series(series: DataFrame, time_col: str, value_col: str, step: str, keys: list[str] = (),

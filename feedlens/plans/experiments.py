@@ -37,7 +37,7 @@ def user_ctr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arm_summary(spark: SparkSession, folder: str, split: float = 0.22) -> DataFrame:
-    return ex.arm_summary(_units(spark, folder), split)
+    return ex.arm_summary(_units(spark, folder), split, tables.ab_tests(spark, folder))
 
 
 def experiment_segments(spark: SparkSession, folder: str, test_id: int = 102) -> DataFrame:
@@ -77,6 +77,13 @@ def aa_test(
     return ex.aa_test(_units(spark, folder, test_id, reused=True), iterations, sample_size, seed)
 
 
+def false_positive_share(
+    spark: SparkSession, folder: str, test_id: int = 101, iterations: int = 10_000, sample_size: int = 500, alpha: float = 0.05
+) -> DataFrame:
+    """How often random draws from two untreated groups show a difference."""
+    return ex.false_positive_share(aa_test(spark, folder, test_id, iterations, sample_size), test_id, alpha)
+
+
 def poisson_bootstrap(spark: SparkSession, folder: str, test_id: int = 102, n_bootstrap: int = 2000, seed: int = 42) -> DataFrame:
     return ex.poisson_bootstrap(_units(spark, folder, test_id), n_bootstrap, seed)
 
@@ -105,4 +112,6 @@ def ab_test_report(spark: SparkSession, folder: str, alpha: float = 0.05, target
     report = ex.ab_test_report(tests, _units(spark, folder, reused=True), alpha)
     sinks.write_partitions(report, target, ["test_id"])
     stored = spark.read.parquet(target)
-    return stored.join(tests.select("test_id"), on="test_id", how="left_semi").select("test_id", "type", "pvalue", "reject")
+    return stored.join(tests.select("test_id"), on="test_id", how="left_semi").select(
+        F.col("test_id").cast("long"), "type", "pvalue", "reject"  # as a partition column it comes back as int
+    )

@@ -112,8 +112,12 @@ def approx_daily_users(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.approx_daily_users(tables.feed_actions(spark, folder), tables.message_actions(spark, folder))
 
 
-def approx_post_reach(spark: SparkSession, folder: str, sketch_above_rows: int = 50_000) -> DataFrame:
-    return timeseries.approx_post_reach(tables.feed_actions(spark, folder), sketch_above_rows)
+def approx_post_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.approx_post_reach(tables.feed_actions(spark, folder))
+
+
+def post_scatter_by_quartile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.post_scatter_by_quartile(_posts(spark, folder))
 
 
 def age_density_by_source(spark: SparkSession, folder: str, as_of: str = PROFILE_AS_OF, max_age: int = 60) -> DataFrame:

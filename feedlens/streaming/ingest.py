@@ -39,7 +39,7 @@ def stream_feed_ingest(spark: SparkSession, folder: str, target: str | None = No
     root = sinks.output_root(spark, folder)
     target = target or f"{root}/streamed/feed_actions"
     quarantine = quarantine or f"{root}/streamed_quarantine/feed_actions"
-    checkpoint = checkpoint or sinks.checkpoint_root(spark, folder) + "/feed_landing"
+    checkpoint = checkpoint or f"{root}/streamed_progress/feed_actions"  # beside its tables, so neither outlives the other
     for q in start_feed_landing(spark, folder, target, quarantine, checkpoint):
         q.awaitTermination()
     columns = [f.name for f in schemas.FEED_ACTIONS.fields] + ["event_date"]

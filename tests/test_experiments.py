@@ -1,4 +1,6 @@
 import hashlib
+import math
+import os
 
 import numpy as np
 import pytest
@@ -108,7 +110,14 @@ def test_bucket_sums_and_tests(spark, sf001):
         b = g[g.arm == "target"].ctr.to_numpy()
         assert tests[test_id].n_control == len(a) and tests[test_id].n_target == len(b)
         t, df = _welch(a, b)
-        assert 0 <= tests[test_id].p_welch <= 1 and 0 <= tests[test_id].p_mann_whitney <= 1
+        # The p-value of |t| by integrating Student's density.
+        x = np.linspace(0, abs(t), 20_001)
+        density = np.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / np.sqrt(df * np.pi) * (1 + x * x / df) ** (-(df + 1) / 2)
+        assert tests[test_id].p_welch == pytest.approx(1 - 2 * np.trapezoid(density, x), abs=1e-6)
+        u, n, m = _u(a, b), len(a), len(b)
+        ties = np.unique(np.concatenate([a, b]), return_counts=True)[1].astype(float)
+        spread = math.sqrt(n * m / 12 * (n + m + 1 - (ties**3 - ties).sum() / ((n + m) * (n + m - 1))))
+        assert tests[test_id].p_mann_whitney == pytest.approx(math.erfc((abs(u - n * m / 2) - 0.5) / spread / math.sqrt(2)), abs=1e-6)
 
 
 def test_aa_draws_are_full_and_distinct(spark, sf001):
@@ -118,7 +127,36 @@ def test_aa_draws_are_full_and_distinct(spark, sf001):
     assert np.allclose(aa.sort_values("iteration").p, again.sort_values("iteration").p, equal_nan=True)
 
 
-def test_aa_short_draws_are_redone(spark, sf001):
+def test_aa_share_is_near_alpha_for_large_arms(spark):
+    # Made-up arms, 40 times the sample, with values from one distribution.
+    units = spark.range(40_000).select(
+        F.col("id").alias("user_id"), F.when(F.col("id") % 2 == 0, "control").otherwise("target").alias("arm"),
+        (F.pmod(F.xxhash64("id"), F.lit(1000)) / 1000).alias("ctr"),
+    )
+    got = ex.false_positive_share(ex.aa_test(units, iterations=3000), 7).first()
+    assert (got.test_id, got.tested) == (7, 3000)
+    assert 0.03 <= got.share <= 0.07
+
+
+def test_units_do_not_depend_on_the_machine_time_zone(data_root):
+    import subprocess
+    import sys
+
+    code = (
+        "import sys, tempfile; from feedlens.session import local_session; from feedlens.plans import experiments\n"
+        "spark = local_session(2, 2, **{'spark.sql.warehouse.dir': tempfile.mkdtemp()})\n"
+        "print('VIEWS', experiments.user_ctr(spark, sys.argv[1]).selectExpr('sum(views)', 'count(*)').first())"
+    )
+    found = set()
+    for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+        run = subprocess.run(
+            [sys.executable, "-c", code, os.path.join(data_root, "sf0.001")], env=os.environ | {"TZ": zone}, capture_output=True, text=True, timeout=300
+        )
+        found.add(run.stdout.split("VIEWS")[1].strip())
+    assert len(found) == 1
+
+
+def test_aa_draws_half_of_a_small_arm(spark, sf001):
     units = experiments._units(spark, sf001, 101)
     n_small = units.where(F.col("ctr").isNotNull()).groupBy("arm").count().agg(F.min("count")).first()[0]
     aa = ex.aa_test(units, iterations=30, sample_size=n_small).toPandas()
@@ -171,15 +209,13 @@ def test_exact_percentiles_match_numpy(spark):
             rows.append((k, v))
     df = spark.createDataFrame(rows, "k string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = {r.k: r._q for r in stats.distributed_percentiles(df, ["k"], "v", probs, ranges=5).collect()}
-    small = {r.k: r._q for r in stats.exact_percentiles(df, ["k"], "v", probs).collect()}
-    forced = {r.k: r._q for r in stats.exact_percentiles(df, ["k"], "v", probs, in_memory_limit=0).collect()}
-    for k in got:
-        assert np.allclose(small[k], got[k]) and np.allclose(forced[k], got[k])
+    got = {r.k: r._q for r in stats.exact_percentiles(df, ["k"], "v", probs, ranges=5).collect()}
+    more = {r.k: r._q for r in stats.exact_percentiles(df, ["k"], "v", probs).collect()}
+    assert all(np.allclose(more[k], got[k]) for k in got)
     for k in ("a", "b", None, "single"):
         vals = np.array([v for kk, v in rows if kk == k and v is not None])
         assert np.allclose(got[k], np.quantile(vals, probs), rtol=1e-12, atol=1e-12)
-    whole = stats.distributed_percentiles(df, [], "v", probs, ranges=3).collect()[0]._q
+    whole = stats.exact_percentiles(df, [], "v", probs, ranges=3).collect()[0]._q
     allv = np.array([v for _, v in rows if v is not None])
     assert np.allclose(whole, np.quantile(allv, probs))
 

@@ -68,13 +68,25 @@ def test_approx_post_reach_small_exact_big_sketched(spark, sf001):
     from feedlens.operators import timeseries
     from feedlens.sources import tables
 
-    for threshold, recount in ((50_000, 1_000), (100, 1_000)):
-        got = timeseries.approx_post_reach(tables.feed_actions(spark, sf001), threshold, recount_below=recount).toPandas()
-        m = got.merge(exact, on="post_id", how="outer")
-        assert len(m) == len(exact) and m.reach.notna().all()
-        assert ((m.reach - m.n).abs() <= 0.05 * m.n).all()
-        small = m[m.n <= 100]
-        assert ((small.reach - small.n).abs() <= 1).all()
+    got = timeseries.approx_post_reach(tables.feed_actions(spark, sf001)).toPandas()
+    m = got.merge(exact, on="post_id", how="outer")
+    assert len(m) == len(exact) and m.reach.notna().all()
+    assert ((m.reach - m.n).abs() <= 0.05 * m.n).all()
+    small = m[m.n <= 100]
+    assert ((small.reach - small.n).abs() <= 1).all()
+
+
+def test_sketches_of_large_and_small_groups(spark):
+    from pyspark.sql import functions as F
+
+    from feedlens.operators import timeseries
+
+    # Made-up audiences: one of 300,000 users, each met twice, and 300 of 1 to 100 users.
+    large = spark.range(600_000).select(F.lit(0).alias("k"), (F.col("id") % 300_000).alias("user_id"))
+    small = spark.range(1, 301).select(F.col("id").cast("int").alias("k"), F.explode(F.sequence(F.lit(1), F.col("id") % 100 + 1)).alias("user_id"))
+    got = {r.k: r.n for r in timeseries.approx_distinct(large.unionByName(small), ["k"], "user_id", "n").collect()}
+    assert abs(got.pop(0) - 300_000) <= 0.03 * 300_000
+    assert all(abs(n - (k % 100 + 1)) <= 1 for k, n in got.items())
 
 
 def test_approx_bucket_users_error(spark, sf001):
