@@ -59,13 +59,14 @@ def activity_cube_backfill(
     start: str = "2025-03-02",
     end: str = "2025-05-03",
     target: str | None = None,
-    days_per_job: int = 7,
+    days_per_job: int | None = None,
 ) -> DataFrame:
     """Build the cube for every day of a range, resuming where a stopped run ended.
 
-    Days already stored are skipped, and the missing days are built in jobs of
-    ``days_per_job`` days, each committed as whole day partitions, so a stop
-    loses at most the job in flight and a rerun changes nothing.
+    Days already stored are skipped.  The missing ones are built in one job that
+    reads the logs once, or in jobs of ``days_per_job`` days.  A job commits whole
+    day partitions, so a stop loses at most the job in flight and a rerun changes
+    nothing.
     """
     first, last = C.as_date(start), C.as_date(end)
     target = target or cube_path(spark, folder)
@@ -74,8 +75,9 @@ def activity_cube_backfill(
     todo = [d for d in todo if d not in done]
     feed = tables.feed_actions(spark, folder)
     messages = tables.message_actions(spark, folder)
-    for i in range(0, len(todo), days_per_job):
-        chunk = todo[i : i + days_per_job]
+    step = days_per_job or len(todo) or 1
+    for i in range(0, len(todo), step):
+        chunk = todo[i : i + step]
         cube = activity.activity_cube(feed, messages, chunk[0], chunk[-1])
         cube = cube.where(F.col(CUBE_PARTITION).isin(*[C.lit_date(d) for d in chunk]))
         sinks.write_partitions(cube, target, [CUBE_PARTITION])

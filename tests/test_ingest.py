@@ -21,6 +21,23 @@ def test_feed_landing_matches_and_quarantine_completes(spark, sf001, scratch):
     assert spark.read.parquet(target).count() == n
 
 
+def test_a_corrected_day_leaves_no_old_rejects(spark, scratch):
+    # Made-up rows: the first delivery has a bad action on each of two days, the second corrects one of them.
+    def deliver(name, second_action):
+        rows = [(1, 5, "view", "2025-03-03 10:00:00"), (2, 5, "??", "2025-03-03 11:00:00"), (3, 5, second_action, "2025-03-04 09:00:00")]
+        df = spark.createDataFrame(rows, "user_id long, post_id long, action string, time string").withColumn("time", F.col("time").cast("timestamp"))
+        for column, kind in (("gender", "int"), ("age", "int"), ("country", "string"), ("city", "string"), ("os", "string"), ("source", "string"), ("exp_group", "int")):
+            df = df.withColumn(column, F.lit(0).cast(kind))
+        df.write.parquet(f"{scratch}/{name}/feed_actions.parquet")
+        return f"{scratch}/{name}"
+
+    target, quarantine = f"{scratch}/corrected", f"{scratch}/corrected_q"
+    assert ingest.feed_log_ingest(spark, deliver("bad_day", "!!"), target, quarantine).count() == 1
+    assert spark.read.parquet(quarantine).count() == 2
+    assert ingest.feed_log_ingest(spark, deliver("good_day", "like"), target, quarantine).count() == 2
+    assert [r.user_id for r in spark.read.parquet(quarantine).collect()] == [2]
+
+
 def test_message_landing_matches(spark, odd, scratch):
     landed = ingest.message_log_ingest(spark, odd, f"{scratch}/landed_msg", f"{scratch}/quarantine_msg")
     assert_matches_sql(landed, odd, "message_log_ingest")

@@ -101,3 +101,27 @@ def test_quantile_bins_any_q(spark):
     got = [r.bin for r in ops.quantile_bins(df, "x", 5).orderBy("x").collect()]
     edges = np.quantile(np.arange(1, 11, dtype=float), [0.2, 0.4, 0.6, 0.8])
     assert got == [int((edges < v).sum()) for v in range(1, 11)]
+
+
+def test_equal_values_fill_the_first_bin(spark):
+    users = spark.createDataFrame([("a", 4)] * 5, "source string, views long")
+    assert [(r.n, r.lo, r.hi) for r in ops.histogram(users, "views", 4, by="source").orderBy("bin").collect()] == [(5, 4.0, 4.0)] + [(0, 4.0, 4.0)] * 3
+
+
+def test_groups_of_nulls_keep_their_row(spark):
+    from feedlens.functions import stats
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None)], "k string, value double")
+    box = {r.k: (r.n, r.median, r.outliers) for r in stats.box_stats(df, ["k"]).collect()}
+    assert box == {"a": (2, 2.0, 0), "b": (0, None, 0)}
+    assert {r.k: (r.n, r.median) for r in stats.describe(df, ["k"]).collect()} == {"a": (2, 2.0), "b": (0, None)}
+
+
+def test_post_scatter_counts_every_post(spark, sf001):
+    got = profiling.post_scatter_by_quartile(spark, sf001).toPandas()
+    posts = profiling.post_view_quartiles(spark, sf001).toPandas()
+    assert got.groupby("quartile").n.sum().to_dict() == posts.groupby("bin").size().to_dict()
+    sizes = [0, 1, 7, 13, 100, 1000, 2**40 + 2**39]
+    frame = spark.createDataFrame([(n,) for n in sizes], "n long").select(ops.size_cell(F.col("n")).alias("lo"))
+    assert [r.lo for r in frame.collect()] == [0, 1, 7, 12, 96, 896, 2**40 + 2**39]
+    assert dict(profiling.post_scatter_by_quartile(spark, sf001).dtypes) == {"quartile": "int", "views_lo": "bigint", "likes_lo": "bigint", "n": "bigint"}
