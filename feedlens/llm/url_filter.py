@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.common import saved
+
 #: A host is blocked when its share of good pages lies below this with the confidence of BOUND_DEVIATIONS.
 LEAST_SHARE = 0.5
 #: Standard deviations between the posterior's mean and its bound (1.64: 95 % one-sided).
@@ -75,6 +77,7 @@ def host_reputation(outcomes: DataFrame, suffixes: tuple[str, ...] = ()) -> Data
     """
     hosts = outcomes.where("good is not null").groupBy("host")
     hosts = with_levels(hosts.agg(F.count("*").alias("pages"), F.sum(F.col("good").cast("long")).alias("good_pages")), suffixes)
+    hosts = saved(hosts)  # each level reads it, and outcomes can be costly
     hosts = hosts.withColumn("web", F.lit("web"))
     web = hosts.groupBy("web").agg(((F.sum("good_pages") + 1) / (F.sum("pages") + 2)).alias("prior"))
     above, key = hosts.join(F.broadcast(web.withColumn("doubt", F.lit(0.0))), "web"), ["web"]
