@@ -41,14 +41,6 @@ def output_root(spark: SparkSession, source_folder: str) -> str:
     return _join(base, _source_tag(source_folder))
 
 
-def checkpoint_root(spark: SparkSession, source_folder: str) -> str:
-    """Folder for streaming checkpoints: ``spark.checkpoint.dir`` if the cluster names one."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        return _join(output_root(spark, source_folder), "_checkpoints")
-    return _join(base, "feedlens", _source_tag(source_folder))
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
