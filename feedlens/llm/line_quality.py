@@ -45,7 +45,10 @@ def repeated_window_words(words: Column, width: int = 3) -> Column:
         out = F.slice(h, 1, windows)
         for k in range(1, width):
             out = F.zip_with(out, F.slice(h, k + 1, windows), lambda a, b: F.xxhash64(a, b))
-        return F.sort_array(F.transform(out, lambda x, place: F.struct(x.alias("h"), place.alias("at"))))
+        return out
+
+    def placed(h: Column) -> Column:
+        return F.sort_array(F.transform(h, lambda x, place: F.struct(x.alias("h"), place.alias("at"))))
 
     def repeats(s: Column) -> Column:
         after = F.concat(F.slice(s, 2, windows), F.array(F.lit(None).cast("struct<h:bigint,at:int>")))
@@ -57,8 +60,11 @@ def repeated_window_words(words: Column, width: int = 3) -> Column:
         gaps = F.zip_with(at, after, lambda a, b: F.least(b - a, F.lit(width)))
         return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, x: total + x)
 
-    found = bound(bound(bound(hashes, window_hashes), repeats), lambda at: F.when(F.size(at) > 0, covered(at)).otherwise(0))
-    return F.when(windows > 1, found).otherwise(0).cast("long")
+    def counted(h: Column) -> Column:
+        """Only texts in which some window repeats need the sort."""
+        return F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(bound(bound(bound(h, placed), repeats), covered))
+
+    return F.when(windows > 1, bound(bound(hashes, window_hashes), counted)).otherwise(0).cast("long")
 
 
 def quality_verdicts(
