@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from itertools import accumulate, chain
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -25,6 +26,10 @@ MEMORY_WORDS = 1_500_000
 LONGEST_WORD = 64
 #: Signs that tokenizers split from a letter before them, and that end no special token.
 MARKS = ".,;:!?*#$%&()"
+LAST_LATIN = "\u017f"
+#: Byte-level tokenizers write the bytes that print as themselves, and the others, in order, as letters from U+0100.
+PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {byte: 0x100 + k for k, byte in enumerate(b for b in range(256) if b not in PRINTED)}
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -50,6 +55,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.memory_words = memory_words
         self.memory: dict[str, bytes] = {"": b""}
         one = self.tokenizer.encode("a", add_special_tokens=False).ids
@@ -60,6 +66,12 @@ class WordEncoder:
         self.drops_space = self.tokenizer.encode(" a\na ", add_special_tokens=False).ids == one + one
         self.lowers = self.tokenizer.encode("A", add_special_tokens=False).ids == one
 
+        sample = ["a", "zebra", "caf\u00e9", "stra\u00dfe", *([] if self.drops_space else [" the", " caf\u00e9s"])]
+        #: Whether the model alone gives the same ids for plain words: so for byte-level tokenizers.
+        self.plain = all(
+            self.encode_plain(x) == array("I", self.tokenizer.encode(x, add_special_tokens=False).ids).tobytes() for x in sample
+        )
+
     def words(self, text: str) -> list[str]:
         """Cut a text where the tokenizer always cuts it too."""
         if self.drops_space:
@@ -79,23 +91,49 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.words(text) for text in texts]
+        words = list(chain.from_iterable(split))
         known = self.memory
-        new = set().union(*split).difference(known)
-        parts = {word: self.parts(word) for word in new}
-        unmet = list({part for pair in parts.values() for part in pair}.difference(known))
-        found = self.tokenizer.encode_batch_fast(unmet, add_special_tokens=False)
-        known.update((part, array("I", x.ids).tobytes()) for part, x in zip(unmet, found))
-        known.update((word, known[stem] + known[marks]) for word, (stem, marks) in parts.items() if word is not stem)
-        out = [b"".join(map(known.__getitem__, words)) for words in split]
+        found = list(map(known.get, words))
+        new = {word for word, ids in zip(words, found) if ids is None}
+        if new:
+            self._learn(new)
+            found = [known[word] if ids is None else ids for word, ids in zip(words, found)]
+        ends = list(accumulate(map(len, split), initial=0))
+        out = [b"".join(found[a:b]) for a, b in zip(ends, ends[1:])]
         if len(known) > self.memory_words:
             known.clear()
             known[""] = b""
-        else:
-            for word in new.union(unmet):
-                if len(word) > LONGEST_WORD:
-                    del known[word]
+        for word in [word for word in new if len(word) > LONGEST_WORD]:
+            known.pop(word, None)
         return out
 
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words into the memory."""
+        known = self.memory
+        parts = {word: self.parts(word) for word in words}
+        unmet = {part for pair in parts.values() for part in pair}.difference(known)
+        rest = []
+        for part in unmet:
+            if self.plain and self.is_plain(part):
+                known[part] = self.encode_plain(part)
+            else:
+                rest.append(part)
+        encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        known.update((part, array("I", x.ids).tobytes()) for part, x in zip(rest, encoded))
+        known.update((word, known[stem] + known[marks]) for word, (stem, marks) in parts.items() if word is not stem)
+
+    def is_plain(self, word: str) -> bool:
+        """Whether a word is Latin letters that the tokenizer neither changes nor splits before it merges."""
+        letters = word.removeprefix(" ")
+        if not letters.isalpha() or max(letters) > LAST_LATIN:
+            return False
+        return not self.lowers or letters.islower()
+
+    def encode_plain(self, word: str) -> bytes:
+        """Merge a plain word with the tokenizer's BPE model, past the steps that don't concern it."""
+        spelled = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+
     def decode(self, ids: list[bytes]) -> list[str]:
         """The texts as the tokenizer decodes them, special tokens included."""
         lists = [array("I", x).tolist() for x in ids]
