@@ -15,28 +15,32 @@ from feedlens.llm.common import saved, text_of
 PREFIX_CHARACTERS = 128
 
 
-def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per input row: doc_id, keep_id, group_size, kept.
+def exact_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per input row: doc_id, keep_id, group_size, kept, and the row's own ``carried`` columns.
 
     Rows with equal texts form a group, and the largest id of a group stays.  A
     null text equals the empty one.  Null ids lose to any other; rows that repeat
     both id and text are kept or dropped together.
     """
-    rows = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text")).select(
-        "doc_id", "text", F.octet_length("text").alias("size")
+    own = F.struct(*carried) if carried else F.lit(None)
+    rows = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text"), own.alias("own")).select(
+        "doc_id", "text", "own", F.octet_length("text").alias("size")
     )
     sizes = rows.groupBy("size").count().where("count > 1").select("size")
     headed = rows.withColumn("head", F.xxhash64(F.substring("text", 1, PREFIX_CHARACTERS)))
     heads = headed.select("size", "head").join(sizes, "size", "left_semi")
     heads = saved(heads.groupBy("size", "head").count().where("count > 1").select("size", "head"))
 
-    hashed = headed.join(heads, ["size", "head"], "left_semi").select("doc_id", F.sha2("text", 256).alias("content"))
+    hashed = headed.join(heads, ["size", "head"], "left_semi").select("doc_id", "own", F.sha2("text", 256).alias("content"))
     hashed = saved(hashed)
     groups = hashed.groupBy("content").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    compared = hashed.join(groups, "content").select("doc_id", "keep_id", "group_size")
+    compared = hashed.join(groups, "content").select("doc_id", "own", "keep_id", "group_size")
     alone = (
-        headed.select("doc_id", "size", "head")
+        headed.select("doc_id", "own", "size", "head")
         .join(heads, ["size", "head"], "left_anti")
-        .select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+        .select("doc_id", "own", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     )
-    return compared.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
+    return compared.unionByName(alone).select("doc_id", "keep_id", "group_size", kept, *(F.col("own")[c].alias(c) for c in carried))

@@ -93,9 +93,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of equal texts and whether it stays, with the SHA-256 of its text."""
-    docs = read_table(spark, folder, "documents")
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    docs = read_table(spark, folder, "documents").withColumn("text_sha256", digest)
+    return exact_dedup.exact_duplicates(docs, carried=("text_sha256",))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
+import hashlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from feedlens.llm import exact_dedup, simhash
+from feedlens.llm import exact_dedup, queries, simhash
 from feedlens.llm.components import component_roots
 
 from .conftest import ODD, sentence
@@ -28,6 +29,14 @@ def test_exact_duplicates_of_an_empty_table(make_docs):
     assert exact_dedup.exact_duplicates(make_docs([])).count() == 0
 
 
+def test_each_row_has_the_digest_of_its_own_text(spark, make_docs, tmp_path):
+    rows = [*ODD, (None, "no id either"), (5, "another text under the same id")]
+    make_docs(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.duplicate_documents(spark, str(tmp_path)).collect()
+    want = Counter((i, hashlib.sha256((text or "").encode()).hexdigest()) for i, text in rows)
+    assert Counter((r.doc_id, r.text_sha256) for r in got) == want
+
+
 def linked(prints, distance):
     """Each fingerprint's smallest reachable one, by comparing all pairs."""
     root = {p: p for p in prints}
