@@ -80,49 +80,51 @@ def quality_verdicts(
 
     doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_common_words (words in common lines), base_failed and kept.  A null text
-    has no words and fails; rows with a null host form one host; rows that repeat
-    an id are judged together.
+    has no words and fails; rows with a null host form one host; every row is
+    judged by its own text, whatever its id.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(host_column).alias("host"), text_of(text_column).alias("text"))
     split = rows.select("doc_id", "host", "text", words_of(F.col("text")).alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(F.translate(x, SPACES, " " * 6)) != "")
     counts = split.select(
+        F.monotonically_increasing_id().alias("row"),
         "doc_id",
+        "host",
+        F.xxhash64("text").alias("copy"),
+        hashed_lines(F.col("text")).alias("lines"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
         F.element_at(F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x))), 1).cast("long").alias("n_dup_lines"),
         repeated_window_words(F.col("words")).alias("n_repeat_words"),
     )
+    counts = saved(counts)  # row numbers must not change between the reads
 
-    common = common_line_words(rows, line_limit, line_share)
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.col("n_common_words")
     return (
-        counts.join(common, counts["doc_id"].eqNullSafe(common["_id"]), "left")
-        .drop("_id")
+        counts.drop("host", "copy", "lines")
+        .join(common_line_words(counts, line_limit, line_share), "row", "left")
+        .drop("row")
         .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0).cast("long")))
         .withColumn("base_failed", base)
         .withColumn("kept", ~F.col("base_failed") & (left >= least_share * F.col("n_words")))
     )
 
 
-def common_line_words(rows: DataFrame, line_limit: int, line_share: float) -> DataFrame:
-    """Documents (``_id``) with common lines and the number of words in them (``n_common_words``).
+def hashed_lines(text: Column) -> Column:
+    """Hash and number of words of each line that has any, in lower case with single spaces."""
+    spaced = F.regexp_replace(F.translate(F.lower(text), SPACES.replace("\n", ""), " " * 5), "  +", " ")
+    lines = F.filter(F.transform(F.split(spaced, "\n"), lambda x: F.trim(x)), lambda x: x != "")
+    return F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line"), F.size(F.split(x, " ")).alias("words")))
 
-    Lines are compared in lower case with single spaces.
-    """
-    spaced = F.translate(F.lower("text"), SPACES.replace("\n", ""), " " * 5)
-    lines = (
-        rows.select("doc_id", "host", F.xxhash64("text").alias("copy"), F.explode(F.split(spaced, "\n")).alias("line"))
-        .select("doc_id", "host", "copy", F.trim(F.regexp_replace("line", " +", " ")).alias("line"))
-        .where("line <> ''")
-        .select("doc_id", "host", "copy", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("words"))
-    )
-    lines = saved(lines)
-    texts = lines.groupBy("host", "line", "copy").count().groupBy("host", "line").count().where(F.col("count") > line_limit)
-    hosts = rows.select("host", F.xxhash64("text").alias("copy")).distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    common = texts.alias("t").join(hosts.alias("h"), F.expr("t.host <=> h.host")).where(F.col("count") > line_share * F.col("texts"))
-    common = common.select(F.col("t.host").alias("host"), "line")
+
+def common_line_words(rows: DataFrame, line_limit: int, line_share: float) -> DataFrame:
+    """Rows (``row``) with common lines and the number of words in them (``n_common_words``)."""
+    lines = rows.select("row", "host", "copy", F.inline("lines"))
+    texts = lines.groupBy("host", "line", "copy").count().groupBy("host", "line").count()
+    hosts = rows.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("texts"))
+    common = texts.where(F.col("count") > line_limit).alias("t").join(hosts.alias("h"), F.expr("t.host <=> h.host"))
+    common = common.where(F.col("count") > line_share * F.col("texts")).select(F.col("t.host").alias("host"), "line")
     found = lines.alias("a").join(common.alias("b"), F.expr("a.line = b.line and a.host <=> b.host"), "left_semi")
-    return found.groupBy(F.col("doc_id").alias("_id")).agg(F.sum("words").alias("n_common_words"))
+    return found.groupBy("row").agg(F.sum("words").alias("n_common_words"))

@@ -35,6 +35,15 @@ def test_documents_of_common_lines_go_and_copies_stay(make_docs):
     assert all(kept[i] for i, _ in [*pages, *copies])
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_lines(make_docs):
+    notice = sentence(900, 20)
+    pages = [(k, f"{notice}\n{sentence(k, 80)}") for k in range(30)]
+    again = [(i, f"{notice}\n{sentence(77, 80)}") for i in (50, None) for _ in range(6)]
+    got = line_quality.quality_verdicts(make_docs([*pages, *again])).collect()
+    assert len(got) == len(pages) + len(again)
+    assert all(r.kept and r.n_common_words == 20 for r in got)
+
+
 def test_licences_by_sentences_in_order(make_docs):
     names = license_scan.SENTENCES
     mit = ". ".join(names[n].capitalize() for n in ("mit_grant", "mit_notice", "as_is_mit")) + "."
