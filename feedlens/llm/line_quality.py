@@ -1,8 +1,9 @@
 """Quality rules on documents and on lines that many documents of a host share.
 
 Menus, footers and notices repeat on page after page of a host.  A line is
-common when more of the host's documents hold it than a limit allows.  Common
-lines count as removed, and a document that keeps too little is rejected.
+common when more of the host's documents hold it than a limit allows.  The limit
+is the same for every host: a menu on some pages of a huge one is still a menu.
+Common lines count as removed, and a document that keeps too little is rejected.
 
 Copies of one text count once: they say nothing about its lines, and
 deduplication deals with them.
@@ -15,9 +16,8 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.common import saved, text_of
 
-#: A line is common in more of a host's texts than this number and this share of them.
+#: A line is common when more of a host's texts than this hold it.
 LINE_LIMIT = 20
-LINE_SHARE = 0.01
 #: A document needs this share of its words outside common lines.
 LEAST_SHARE = 0.3
 SPACES = " \t\n\x0b\f\r"
@@ -73,7 +73,6 @@ def quality_verdicts(
     text_column: str = "text",
     host_column: str = "source",
     line_limit: int = LINE_LIMIT,
-    line_share: float = LINE_SHARE,
     least_share: float = LEAST_SHARE,
 ) -> DataFrame:
     """One row per document with its counts and the verdict.
@@ -104,7 +103,7 @@ def quality_verdicts(
     left = F.col("n_words") - F.col("n_common_words")
     return (
         counts.drop("host", "copy", "lines")
-        .join(common_line_words(counts, line_limit, line_share), "row", "left")
+        .join(common_line_words(counts, line_limit), "row", "left")
         .drop("row")
         .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0).cast("long")))
         .withColumn("base_failed", base)
@@ -119,12 +118,10 @@ def hashed_lines(text: Column) -> Column:
     return F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line"), F.size(F.split(x, " ")).alias("words")))
 
 
-def common_line_words(rows: DataFrame, line_limit: int, line_share: float) -> DataFrame:
+def common_line_words(rows: DataFrame, line_limit: int) -> DataFrame:
     """Rows (``row``) with common lines and the number of words in them (``n_common_words``)."""
     lines = rows.select("row", "host", "copy", F.inline("lines"))
     texts = lines.groupBy("host", "line", "copy").count().groupBy("host", "line").count()
-    hosts = rows.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    common = texts.where(F.col("count") > line_limit).alias("t").join(hosts.alias("h"), F.expr("t.host <=> h.host"))
-    common = common.where(F.col("count") > line_share * F.col("texts")).select(F.col("t.host").alias("host"), "line")
+    common = texts.where(F.col("count") > line_limit)
     found = lines.alias("a").join(common.alias("b"), F.expr("a.line = b.line and a.host <=> b.host"), "left_semi")
     return found.groupBy("row").agg(F.sum("words").alias("n_common_words"))

@@ -35,6 +35,17 @@ def test_documents_of_common_lines_go_and_copies_stay(make_docs):
     assert all(kept[i] for i, _ in [*pages, *copies])
 
 
+def test_a_menu_is_common_on_small_and_very_large_hosts(spark, make_docs):
+    menu = "\n".join(sentence(900 + k, 12) for k in range(8))
+    shells = [(k, f"{menu}\n{sentence(k, 10)}") for k in range(30)]
+    others = spark.range(1000, 7000).selectExpr(
+        "id as doc_id", "concat('page ', id) as text", "'en' as lang", "'large' as source", "'' as keep_id", "'' as host"
+    )
+    docs = make_docs(shells, source="small").unionByName(make_docs(shells, source="large")).unionByName(others)
+    got = line_quality.quality_verdicts(docs).where("doc_id < 1000").collect()
+    assert len(got) == 60 and not any(r.kept for r in got)
+
+
 def test_rows_that_share_an_id_are_judged_by_their_own_lines(make_docs):
     notice = sentence(900, 20)
     pages = [(k, f"{notice}\n{sentence(k, 80)}") for k in range(30)]
