@@ -1,9 +1,9 @@
 """From raw documents to training sequences.
 
 Each stage takes and returns a DataFrame; all but the last keep the columns of
-``documents``.  Stages decide by ``doc_id``: rows that repeat an id are one
-document and stay or go together, and rows without one are only judged by their
-own text.
+``documents``.  Stages decide row by row, so a missing or repeated ``doc_id``
+neither shields a text nor condemns another one, and exactly one row of each
+group of copies stays.
 """
 
 from __future__ import annotations
@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import exact_dedup, language_id, line_quality, packing, simhash
-from feedlens.llm.common import default_tokenizer, read_table, shared_folder
+from feedlens.llm.common import default_tokenizer, read_table, saved, shared_folder
 
 #: Texts whose language is less certain than this go.
 LEAST_LANGUAGE_SCORE = 0.5
 END_TOKEN = 1
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ones, in the columns' order."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+#: Column with the number of a row while a stage decides.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that every read finds the same one."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,17 +40,26 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break the quality rules or hold little besides their host's common lines."""
-    return _without(docs, line_quality.quality_verdicts(docs).where(~F.col("kept")))
+    rows = _numbered(docs)
+    rejected = line_quality.quality_verdicts(rows, id_column=ROW).where(~F.col("kept")).select(F.col("doc_id").alias(ROW))
+    return rows.join(rejected, ROW, "left_anti").select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where(~F.col("kept")))
+    """Keep the document with the largest id of each group with equal texts, and one row of it."""
+    rows = _numbered(docs)
+    verdicts = exact_dedup.exact_duplicates(rows.select(F.struct("doc_id", ROW).alias("key"), "text"), id_column="key")
+    rejected = verdicts.where(~F.col("kept")).select(F.col("doc_id")[ROW].alias(ROW))
+    return rows.join(rejected, ROW, "left_anti").select(*docs.columns)
 
 
 def distinct_enough(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    """Keep the document with the smallest id of each group of near copies, and one row of it."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(rows, id_column=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first")[ROW].alias(ROW)), ROW, "left_semi").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

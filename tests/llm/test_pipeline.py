@@ -26,6 +26,28 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, make_docs, tmp_pat
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
 
 
+def test_rows_with_missing_and_repeated_ids_are_judged_one_by_one(spark, make_docs, tmp_path):
+    texts = {k: sentence(k, 120) for k in range(20, 32)}
+    rows = [
+        *((k, texts[k]) for k in range(20, 26)),
+        *((None, texts[k]) for k in (20, 26, 26)),
+        (None, texts[21].replace(" ", "  ")),
+        (None, "too short"),
+        *[(27, texts[27])] * 3,  # delivered again
+        (28, texts[28]),
+        (28, "too short as well"),
+        (29, texts[29]),
+        (29, texts[20]),
+    ]
+    make_docs(rows, lang="en").write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    got = sorted((r.text, r.doc_id) for r in docs.collect())
+    ids = {20: 29, 26: None}
+    assert got == sorted((texts[k], ids.get(k, k)) for k in range(20, 30))
+
+
 def test_empty_table_passes_all_stages(spark, make_docs, tmp_path):
     make_docs([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
