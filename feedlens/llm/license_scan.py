@@ -15,15 +15,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.common import text_of
-from feedlens.llm.license_sentences import RULES, SENTENCES
+from feedlens.llm.license_sentences import RULES, SENTENCES, SHORT_NAMES
+
+#: Punctuation that ends a sentence; not in "v. 2.0", nor before the version in "Free Software Foundation; version 2".
+ENDS = r"[.;:!?]+(?=\s|$)(?!(?<=\bv\.)\s+\d)(?!(?<=software foundation;)\s+(?:either\s+)?version\s)"
+#: The clause that names the holder, who can be anyone and end in a full stop ("Inc.").
+HOLDER = r"neither the names? of [a-z0-9 |]{1,200}? ?nor the names of (?:its|their|the) contributors"
+ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
+#: What stands around the licence's name in a short notice.
+NOTICE = (
+    r"^(?:.* (?:is|are) )?(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?"
+    r"|(?: see (?:the )?(?:file )?(?:licen[sc]e|copying).*)$"
+)
 
 
 def sentence_ids(text: Column, sentences: dict[str, str], lines_end: bool) -> Column:
     """The identifiers of the known sentences in a lower-case text, in order."""
-    ends = r"[.;:!?]+(?=\s|$)" + (r"|\n" if lines_end else "")
+    ends = ENDS + (r"|\n" if lines_end else "")
     marked = F.regexp_replace(F.regexp_replace(F.translate(text, "|", " "), ends, "|"), "[^a-z0-9|]+", " ")
+    marked = F.regexp_replace(marked, HOLDER, ANY_HOLDER)
     known = F.create_map(*(F.lit(x) for name, sentence in sentences.items() for x in (sentence, name)))
-    found = F.transform(F.split(marked, r"\|"), lambda s: F.try_element_at(known, F.trim(s)))
+    short = F.create_map(*(F.lit(x) for name, license in SHORT_NAMES.items() for x in (name, f"under_{license}")))
+
+    def identified(s: Column) -> Column:
+        notice = F.when(F.contains(s, F.lit(" under ")), F.try_element_at(short, F.regexp_replace(s, NOTICE, "")))
+        return F.coalesce(F.when(s.isin(*sentences.values()), F.try_element_at(known, s)), notice)
+
+    found = F.transform(F.transform(F.split(marked, r"\|"), lambda s: F.trim(s)), identified)
     return F.filter(found, lambda x: x.isNotNull())
 
 

@@ -49,6 +49,11 @@ SENTENCES = {
         "redistributions in binary form must reproduce the above copyright notice this list of conditions and the"
         " following disclaimer in the documentation and or other materials provided with the distribution"
     ),
+    "bsd_advertising": "all advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "bsd_names": (
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+        " products derived from this software without specific prior written permission"
+    ),
     "mpl2_subject": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc_by4": "licensed under cc by 4 0",
     "cc_by4_work": "this work is licensed under a creative commons attribution 4 0 international license",
@@ -57,7 +62,46 @@ SENTENCES = {
     "cc0": "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
     "unlicense": "this is free and unencumbered software released into the public domain",
     "reserved": "all rights reserved",
+    "library_free": "this library is free software",
+}
+
+_GNU = {
+    "gpl": ("GPL", "general", ("2", "3")),
+    "lgpl": ("LGPL", "lesser general", ("2 1", "3")),
+    "agpl": ("AGPL", "affero general", ("3",)),
+}
+#: What follows "licensed under the" in short notices, and the licence it means.
+SHORT_NAMES = {
+    **dict.fromkeys(["mit license", "mit licence", "mit"], "MIT"),
+    **dict.fromkeys(["isc license", "isc"], "ISC"),
+    **dict.fromkeys(
+        ["apache license version 2 0", "apache license 2 0", "apache license v2 0", "apache 2 0 license", "apache 2 0", "apache 2 license"],
+        "Apache-2.0",
+    ),
+    **dict.fromkeys(["bsd 2 clause license", "bsd 2 clause", "2 clause bsd license", "simplified bsd license"], "BSD-2-Clause"),
+    **dict.fromkeys(["bsd 3 clause license", "bsd 3 clause", "3 clause bsd license", "new bsd license"], "BSD-3-Clause"),
+    **dict.fromkeys(["mozilla public license 2 0", "mozilla public license version 2 0", "mozilla public license v 2 0", "mpl 2 0"], "MPL-2.0"),
 }
+_GNU_RULES = []
+for _short, (_name, _kind, _versions) in _GNU.items():
+    for _version in _versions:
+        _number = _version.replace(" ", ".") if " " in _version else f"{_version}.0"
+        _terms = f"you can redistribute it and or modify it under the terms of the gnu {_kind} public license"
+        _key = f"{_short}{_version.replace(' ', '')}"
+        _founded = "as published by the free software foundation"
+        SENTENCES.setdefault(f"{_key}_later", f"{_terms} {_founded} either version {_version} of the license or at your option any later version")
+        SENTENCES[f"{_key}_exact"] = f"{_terms} {_founded} version {_version}"
+        SENTENCES[f"{_key}_exact_of"] = f"{_terms} {_founded} version {_version} of the license"
+        SENTENCES[f"{_key}_exact_first"] = f"{_terms} version {_version} {_founded}"
+        for _free in ("gpl_free", "library_free"):
+            _GNU_RULES.append((f"{_name}-{_number}-or-later", [_free, f"{_key}_later"]))
+            _GNU_RULES += [(f"{_name}-{_number}-only", [_free, f"{_key}_{x}"]) for x in ("exact", "exact_of", "exact_first")]
+        _spoken = {_version, _number.replace(".", " ")}
+        for _v in sorted(_spoken):
+            for _full in (f"gnu {_kind} public license", f"gnu {_short}", _short):
+                for _said in (f"{_full} version {_v}", f"{_full} v{_v}", f"{_full} {_v}", f"{_full}v{_v}"):
+                    SHORT_NAMES[_said] = SHORT_NAMES[f"{_said} license"] = SHORT_NAMES[f"{_said} only"] = f"{_name}-{_number}-only"
+                    SHORT_NAMES[f"{_said} or later"] = SHORT_NAMES[f"{_said} or any later version"] = f"{_name}-{_number}-or-later"
 
 #: Licence and its sentences in order.  Earlier rules take their sentences first, so whole notices precede their parts.
 RULES = [
@@ -69,10 +113,11 @@ RULES = [
     ("Apache-2.0", ["apache2_the", "apache2_compliance", "apache2_copy"]),
     ("Apache-2.0", ["apache2_the"]),
     ("Apache-2.0", ["apache2_short"]),
-    ("GPL-2.0-or-later", ["gpl_free", "gpl2_later"]),
-    ("GPL-3.0-or-later", ["gpl_free", "gpl3_later"]),
+    *_GNU_RULES,
     ("GPL-3.0-only", ["gpl3_work"]),
     ("GPL-3.0-only", ["gpl3_only"]),
+    ("BSD-4-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_advertising", "bsd_names"]),
+    ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_names"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
     ("MPL-2.0", ["mpl2_subject"]),
     ("CC-BY-4.0", ["cc_by4"]),
@@ -82,4 +127,5 @@ RULES = [
     ("CC0-1.0", ["cc0"]),
     ("Unlicense", ["unlicense"]),
     ("all-rights-reserved", ["reserved"]),
+    *((license, [f"under_{license}"]) for license in dict.fromkeys(SHORT_NAMES.values())),
 ]

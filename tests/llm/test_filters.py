@@ -84,6 +84,37 @@ def test_licences_by_sentences_in_order(make_docs):
     assert license_scan.scan_licenses(make_docs([])).count() == 0
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+NAMES = """3. Neither the name of {} nor the names of its contributors may be used to endorse or promote products derived from
+this software without specific prior written permission."""
+GNU = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as\npublished by the Free Software Foundation; {}."
+LATER = "either version {} of the License, or (at your option)\nany later version"
+
+
+def test_standard_notices_of_common_licences(make_docs):
+    notices = [
+        (BSD, "BSD-2-Clause"),
+        (BSD + NAMES.format("the copyright holder"), "BSD-3-Clause"),
+        (BSD + NAMES.format("Example Inc."), "BSD-3-Clause"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not", "MPL-2.0"),
+        (GNU.format("program", "General", "version 2"), "GPL-2.0-only"),
+        (GNU.format("program", "General", LATER.format(2)), "GPL-2.0-or-later"),
+        (GNU.format("library", "Lesser General", LATER.format("2.1")), "LGPL-2.1-or-later"),
+        (GNU.format("program", "Affero General", LATER.format(3)), "AGPL-3.0-or-later"),
+        ("This project is licensed under the MIT License.", "MIT"),
+        ("This project is licensed under the MIT License - see the LICENSE.md file for details.", "MIT"),
+        ("The library is released under the terms of the GNU LGPL v2.1 or later.", "LGPL-2.1-or-later"),
+        ("Distributed under the BSD 3-Clause License.", "BSD-3-Clause"),
+    ]
+    got = license_scan.scan_licenses(make_docs([(k, text) for k, (text, _) in enumerate(notices)])).collect()
+    assert {r.doc_id: r.licenses for r in got} == {k: [license] for k, (_, license) in enumerate(notices)}
+
+
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
 
 
