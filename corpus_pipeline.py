@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import exact_dedup, language_id, line_quality, packing, simhash
-from feedlens.llm.common import default_tokenizer, read_table, saved, shared_folder
+from feedlens.llm.common import default_tokenizer, read_table, saved, shared_folder, text_of
 
 #: Texts whose language is less certain than this go.
 LEAST_LANGUAGE_SCORE = 0.5
@@ -31,8 +31,10 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones have."""
+    """Keep documents in a language that the labelled ones have; without any label, all that have letters."""
     model = language_id.fit_languages(docs)
+    if model is None:
+        return docs.where(text_of("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(docs, model, prediction="_language", score="_certainty")
     kept = (F.col("_language") != language_id.UNKNOWN) & (F.col("_certainty") >= LEAST_LANGUAGE_SCORE)
     return found.where(kept).select(*docs.columns)

@@ -48,6 +48,11 @@ def test_rows_with_missing_and_repeated_ids_are_judged_one_by_one(spark, make_do
     assert got == sorted((texts[k], ids.get(k, k)) for k in range(20, 30))
 
 
+def test_texts_with_letters_stay_when_no_language_is_labelled(spark, make_docs):
+    docs = make_docs([(1, "plain words"), (2, "中文字"), (3, "123 !?"), (4, None)])
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
 def test_empty_table_passes_all_stages(spark, make_docs, tmp_path):
     make_docs([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
