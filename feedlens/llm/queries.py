@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm import (
     chunk_encoding,
+    collocations,
     exact_dedup,
     language_id,
     license_scan,
@@ -18,6 +19,7 @@ from feedlens.llm import (
     neural_lm,
     packing,
     page_outcomes,
+    repeated_passages,
     simhash,
     token_blocks,
     url_filter,
@@ -113,3 +115,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence sentences and licences found in every document."""
     return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's strongest phrases with the counts behind their scores."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses to passages of earlier documents, with the SHA-256 of the text that stays."""
+    found = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
