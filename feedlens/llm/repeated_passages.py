@@ -8,14 +8,12 @@ length of the longest match that ends at each word.
    equal windows have equal anchors.  Only anchors met in several documents can
    stand for repeated windows.
 2. A document is cut into cells, runs of windows with one anchor.  Cells whose
-   anchor repeats are kept with their words.
-3. Hashes of the windows in these cells tell which stretch of which document
-   holds a repeated window first.  These stretches are the references, so each
-   repeated passage is a reference once, however many documents hold it.
-4. References are dealt out by anchor.  A task builds the automaton of an
-   anchor's references and streams the cells of that anchor through it.  An
-   anchor with very many cells is dealt to several tasks, each with its own copy
-   of the references.
+   anchor repeats are dealt out by anchor.
+3. A task takes an anchor's cells in order of their documents.  Each streams
+   through the automaton of the earlier cells, then joins it.
+4. An anchor with very many cells, such as that of a notice on every page, is
+   dealt to several tasks.  Only its windows met in several documents count, and
+   each task starts with an automaton of all distinct stretches of these.
 
 Words decide, not hashes: the automaton compares the words themselves.
 """
@@ -27,6 +25,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +36,12 @@ from feedlens.llm.suffix_automaton import SuffixAutomaton
 WINDOW_WORDS = 50
 #: Words in the groups whose smallest hash anchors a window.
 GROUP_WORDS = 8
-#: Cells of one anchor that a task takes at most, about.
+#: Documents of one anchor that a task takes at most, about.
 ANCHOR_CELLS = 5_000
 
+#: What a cell does in its task: build up the automaton, be searched, or both.
+REFERENCE, QUERY, BOTH = 0, 1, 2
+
 #: Null ids count as larger than all others.
 NO_ID = 2**63 - 1
 
@@ -86,36 +88,81 @@ def _document_anchors(width: int):
     return found
 
 
-CELL_SCHEMA = "anchor long, doc long, content long, start int, words binary, windows array<long>"
 CELL_ARROW = pa.schema(
     [
         ("anchor", pa.int64()),
+        ("part", pa.int32()),
+        ("role", pa.int32()),
         ("doc", pa.int64()),
         ("content", pa.int64()),
         ("start", pa.int32()),
         ("words", pa.binary()),
-        ("windows", pa.list_(pa.int64())),
     ]
 )
+CELL_SCHEMA = "anchor long, part int, role int, doc long, content long, start int, words binary"
+
+
+class _Cells:
+    """The windows of a text in runs with one anchor, as far as a filter holds the anchor."""
+
+    def __init__(self, data: bytes, width: int, anchors: np.ndarray):
+        self.words = data.split()
+        self.runs: list[tuple[int, int, int]] = []
+        if len(self.words) < width:
+            return
+        self.width = width
+        self.hashed = _hashed(self.words)
+        found = window_anchors(self.hashed, width)
+        starts = np.concatenate([[0], np.flatnonzero(np.diff(found)) + 1])
+        ends = np.append(starts[1:], len(found))
+        hits = holds(anchors, found[starts])
+        self.runs = list(zip(*(x[hits].tolist() for x in (found[starts], starts, ends))))
+
+    def windows(self) -> np.ndarray:
+        return run_hashes(self.hashed, self.width).view(np.int64)
 
+    def text(self, start: int, end: int) -> bytes:
+        return b" ".join(self.words[start : end + self.width - 1])
+
+
+def _busy_windows(width: int, busy: Broadcast):
+    """The windows with a busy anchor."""
+
+    def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            windows, owners = [np.zeros(0, np.int64)], []
+            for doc, data in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
+                cells = _Cells(data, width, busy.value)
+                if cells.runs:
+                    every = cells.windows()
+                    windows.append(np.unique(np.concatenate([every[a:b] for _, a, b in cells.runs])))
+                    owners += [doc] * len(windows[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(windows)), pa.array(owners, pa.int64())], ["window", "doc"])
+
+    return found
+
+
+def _placed_cells(width: int, anchors: Broadcast, busy: Broadcast, common: Broadcast | None, parts: int):
+    """Cells with their words; of those with a busy anchor only the stretches of common windows."""
 
-def _repeated_cells(width: int, bits):
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = []
             for doc, content, data in zip(*(batch.column(c).to_pylist() for c in ("doc", "content", "text"))):
-                words = data.split()
-                if len(words) < width:
+                cells = _Cells(data, width, anchors.value)
+                if not cells.runs:
                     continue
-                hashed = _hashed(words)
-                anchors = window_anchors(hashed, width)
-                starts = np.concatenate([[0], np.flatnonzero(np.diff(anchors)) + 1])
-                ends = np.append(starts[1:], len(anchors))
-                hits = np.flatnonzero(holds(bits.value, anchors[starts]))
-                if len(hits):
-                    windows = run_hashes(hashed, width).view(np.int64)
-                    for a, b in zip(starts[hits].tolist(), ends[hits].tolist()):
-                        rows.append((anchors[a], doc, content, a, b" ".join(words[a : b + width - 1]), windows[a:b]))
+                crowded = [False] * len(cells.runs)
+                if common:
+                    crowded = holds(busy.value, np.array([anchor for anchor, _, _ in cells.runs]))
+                    shared = holds(common.value, cells.windows()) if crowded.any() else None
+                for (anchor, a, b), many in zip(cells.runs, crowded):
+                    if not many:
+                        rows.append((anchor, 0, BOTH, doc, content, a, cells.text(a, b)))
+                        continue
+                    edges = np.flatnonzero(np.diff(np.concatenate([[False], shared[a:b], [False]]))) + a
+                    for low, high in edges.reshape(-1, 2).tolist():
+                        rows.append((anchor, content % parts, QUERY, doc, content, low, cells.text(low, high)))
             columns = zip(*rows) if rows else [[]] * len(CELL_ARROW)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, CELL_ARROW)], schema=CELL_ARROW)
 
@@ -123,29 +170,30 @@ def _repeated_cells(width: int, bits):
 
 
 def _covered(width: int):
-    """Stream cells through the automaton of their anchor's references, which come first."""
+    """Stream cells in order of their documents through the automaton of the earlier ones."""
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, automaton = None, SuffixAutomaton()
+        shard, automaton, held = None, SuffixAutomaton(), set()
         for batch in batches:
             out = []
-            columns = ("anchor", "part", "query", "doc", "content", "start", "words")
-            for anchor, part, query, doc, content, start, data in zip(*(batch.column(c).to_pylist() for c in columns)):
+            for anchor, part, role, doc, content, start, data in zip(*(batch.column(c).to_pylist() for c in CELL_ARROW.names)):
                 if (anchor, part) != shard:
-                    shard, automaton = (anchor, part), SuffixAutomaton()
+                    shard, automaton, held = (anchor, part), SuffixAutomaton(), set()
                 words = data.split()
-                if not query:
+                if role != REFERENCE:
+                    low = high = None
+                    for end, owner in enumerate(automaton.owners(words, width), start + 1):
+                        if owner is not None and owner < doc:
+                            if high is None or end - width > high:
+                                if high is not None:
+                                    out.append((doc, content, low, high))
+                                low = end - width
+                            high = end
+                    if high is not None:
+                        out.append((doc, content, low, high))
+                if role != QUERY and data not in held:
+                    held.add(data)
                     automaton.add(words, doc)
-                    continue
-                low = high = None
-                for end, owner in enumerate(automaton.owners(words, width), start + 1):
-                    if owner is not None and owner < doc:
-                        if high is not None and end - width > high:
-                            out.append((doc, content, low, high))
-                            low = None
-                        low, high = end - width if low is None else low, end
-                if high is not None:
-                    out.append((doc, content, low, high))
             arrays = [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, [pa.int64()] * 2 + [pa.int32()] * 2)]
             yield pa.RecordBatch.from_arrays(arrays, ["doc", "content", "low", "high"])
 
@@ -158,32 +206,28 @@ def repeated_spans(texts: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     Takes rows of (doc, content, text): the document's place in the order, a hash
     of its text, and the text in UTF-8.
     """
-    anchors = texts.mapInArrow(_document_anchors(width), "anchor long, doc long").groupBy("anchor")
-    anchors = anchors.agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    cells = saved(texts.mapInArrow(_repeated_cells(width, shared_filter(anchors, "anchor")), CELL_SCHEMA))
-
-    place = F.struct("doc", "content", "start", "offset")
-    windows = cells.select("doc", "content", "start", F.posexplode("windows").alias("offset", "window"))
-    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.max("doc").alias("last")).where("first.doc < last")
-    stretches = firsts.groupBy("first.doc", "first.content", "first.start").agg(
-        F.min("first.offset").alias("from"), F.max("first.offset").alias("to")
-    )
-    cells = cells.drop("windows")
-    inner = F.slice(F.split(F.col("words").cast("string"), " "), F.col("from") + 1, F.col("to") - F.col("from") + width)
-    references = cells.join(stretches, ["doc", "content", "start"]).withColumn("words", F.array_join(inner, " ").cast("binary"))
-
-    parts = cells.groupBy("anchor").agg(F.ceil(F.count("*") / ANCHOR_CELLS).cast("int").alias("parts")).where("parts > 1")
-    count = F.coalesce("parts", F.lit(1))
-    columns = ["anchor", "part", "query", "doc", "content", "start", "words"]
-    references = references.join(parts, "anchor", "left").withColumn("query", F.lit(False))
-    references = references.withColumn("part", F.explode(F.sequence(F.lit(0), count - 1)))
-    queries = cells.join(references.select("anchor").distinct(), "anchor", "left_semi").join(parts, "anchor", "left")
-    queries = queries.withColumn("query", F.lit(True)).withColumn("part", F.pmod(F.hash("doc", "start"), count))
+
+    def repeated(rows: DataFrame, key: str) -> DataFrame:
+        found = rows.groupBy(key).agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"))
+        return found.where("first < last").select(key, "n")
+
+    anchors = saved(repeated(texts.mapInArrow(_document_anchors(width), "anchor long, doc long"), "anchor"))
+    parts = 1 + (anchors.agg(F.max("n")).first()[0] or 0) // ANCHOR_CELLS
+    wanted = shared_filter(anchors, "anchor")
+    busy = shared_filter(anchors.where(F.col("n") > ANCHOR_CELLS), "anchor")
+    if parts == 1:
+        placed = texts.mapInArrow(_placed_cells(width, wanted, busy, None, parts), CELL_SCHEMA)
+    else:
+        common = shared_filter(repeated(texts.mapInArrow(_busy_windows(width, busy), "window long, doc long"), "window"), "window")
+        placed = texts.mapInArrow(_placed_cells(width, wanted, busy, common, parts), CELL_SCHEMA)
+        stretches = texts.mapInArrow(_placed_cells(width, busy, busy, common, parts), CELL_SCHEMA).where(F.col("role") == QUERY)
+        references = stretches.groupBy("anchor", "words").agg(F.min("doc").alias("doc")).select(
+            "anchor", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(REFERENCE).alias("role"), "doc", "words"
+        )
+        placed = placed.unionByName(references, allowMissingColumns=True)
     return (
-        references.select(columns)
-        .unionByName(queries.select(columns))
-        .repartition("anchor", "part")
-        .sortWithinPartitions("anchor", "part", "query", "doc")
+        placed.repartition("anchor", "part")
+        .sortWithinPartitions("anchor", "part", "role", "doc")
         .mapInArrow(_covered(width), "doc long, content long, low int, high int")
     )
 
