@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from itertools import accumulate, chain
+from itertools import chain
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -91,15 +91,11 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.words(text) for text in texts]
-        words = list(chain.from_iterable(split))
         known = self.memory
-        found = list(map(known.get, words))
-        new = {word for word, ids in zip(words, found) if ids is None}
+        new = set(chain.from_iterable(split)).difference(known)
         if new:
             self._learn(new)
-            found = [known[word] if ids is None else ids for word, ids in zip(words, found)]
-        ends = list(accumulate(map(len, split), initial=0))
-        out = [b"".join(found[a:b]) for a, b in zip(ends, ends[1:])]
+        out = [b"".join(map(known.__getitem__, words)) for words in split]
         if len(known) > self.memory_words:
             known.clear()
             known[""] = b""

@@ -20,6 +20,7 @@ don't widen the block.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -49,9 +50,8 @@ def pack(values: np.ndarray, percentile: float = PERCENTILE) -> tuple[int, int,
         return 0, 0, b"", b"", b""
     base = int(values.min())
     rest = (values - np.uint32(base)).astype(np.uint64)
-    # How many differences lie below each power of two.
-    fits = np.searchsorted(np.sort(rest.astype(np.uint32)), np.uint64(1) << np.arange(33, dtype=np.uint64))
-    width = int(np.argmax(fits >= percentile * len(rest)))
+    fitting = max(math.ceil(percentile * len(rest)), 1) - 1
+    width = int(np.partition(rest, fitting)[fitting]).bit_length()
     outliers = np.flatnonzero(rest >> np.uint64(width))
     low = np.zeros(-(-len(rest) // 8) * 8, np.uint64)
     low[: len(rest)] = rest & np.uint64((1 << width) - 1)

@@ -56,3 +56,14 @@ def test_texts_with_letters_stay_when_no_language_is_labelled(spark, make_docs):
 def test_empty_table_passes_all_stages(spark, make_docs, tmp_path):
     make_docs([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_documents_keep_columns_with_any_name(spark, make_docs, tmp_path):
+    docs = make_docs([(k, sentence(k, 120)) for k in range(20, 24)], lang="en")
+    names = ("row", "Row_", "language", "certainty", "component_id", "kept", "content", "head", "word")
+    docs = docs.withColumns({name: F.lit(f"own {name}") for name in names})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = sorted(map(tuple, docs.collect()), key=repr)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert sorted(map(tuple, docs.collect()), key=repr) == expected
