@@ -21,13 +21,18 @@ LEAST_LANGUAGE_SCORE = 0.5
 END_TOKEN = 1
 
 
-#: Column with the number of a row while a stage decides.
-ROW = "_row"
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, stored so that every read finds the same one."""
-    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, stored so that every read finds the same one, and its column."""
+    row = _unused(docs, "row")
+    return saved(docs.withColumn(row, F.monotonically_increasing_id())), row
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,33 +40,34 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language_id.fit_languages(docs)
     if model is None:
         return docs.where(text_of("text").rlike(r"\p{L}"))
-    found = language_id.identify_languages(docs, model, prediction="_language", score="_certainty")
-    kept = (F.col("_language") != language_id.UNKNOWN) & (F.col("_certainty") >= LEAST_LANGUAGE_SCORE)
+    language, score = _unused(docs, "language"), _unused(docs, "certainty")
+    found = language_id.identify_languages(docs, model, prediction=language, score=score)
+    kept = (F.col(language) != language_id.UNKNOWN) & (F.col(score) >= LEAST_LANGUAGE_SCORE)
     return found.where(kept).select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break the quality rules or hold little besides their host's common lines."""
-    rows = _numbered(docs)
-    rejected = line_quality.quality_verdicts(rows, id_column=ROW).where(~F.col("kept")).select(F.col("doc_id").alias(ROW))
-    return rows.join(rejected, ROW, "left_anti").select(*docs.columns)
+    rows, row = _numbered(docs)
+    rejected = line_quality.quality_verdicts(rows, id_column=row).where(~F.col("kept")).select(F.col("doc_id").alias(row))
+    return rows.join(rejected, row, "left_anti").select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest id of each group with equal texts, and one row of it."""
-    rows = _numbered(docs)
-    verdicts = exact_dedup.exact_duplicates(rows.select(F.struct("doc_id", ROW).alias("key"), "text"), id_column="key")
-    rejected = verdicts.where(~F.col("kept")).select(F.col("doc_id")[ROW].alias(ROW))
-    return rows.join(rejected, ROW, "left_anti").select(*docs.columns)
+    rows, row = _numbered(docs)
+    verdicts = exact_dedup.exact_duplicates(rows.select(F.struct("doc_id", row).alias("key"), "text"), id_column="key")
+    rejected = verdicts.where(~F.col("kept")).select(F.col("doc_id")[row].alias(row))
+    return rows.join(rejected, row, "left_anti").select(*docs.columns)
 
 
 def distinct_enough(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one row of it."""
-    rows = _numbered(docs)
-    groups = simhash.near_duplicates(rows, id_column=ROW).select(F.col("doc_id").alias(ROW), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select(F.col("first")[ROW].alias(ROW)), ROW, "left_semi").select(*docs.columns)
+    rows, row = _numbered(docs)
+    groups = simhash.near_duplicates(rows, id_column=row).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
+    first = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first")[row].alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
