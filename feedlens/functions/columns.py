@@ -97,7 +97,7 @@ def week_start(c: str | Column) -> Column:
 def lit_ts(value: str | dt.datetime) -> Column:
     """A UTC timestamp literal."""
     if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+        value = value.isoformat(" ")
     return F.to_timestamp(F.lit(value))
 
 

@@ -119,3 +119,27 @@ def daily_activity_cube(feed: DataFrame, messages: DataFrame, day: dt.date | str
 def activity_cube(feed: DataFrame, messages: DataFrame, first: dt.date | str, last: dt.date | str) -> DataFrame:
     """The cube rows of every day from ``first`` to ``last``; user-days never span days."""
     return dimension_slices(user_day_activity(feed, messages, first, last))
+
+
+def day_sources(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """What the cube of each date is built from, as a text that changes with its rows: event_date, version."""
+
+    def rows(df: DataFrame, *columns: str) -> DataFrame:
+        return df.select(C.utc_date("time").alias("event_date"), F.xxhash64("time", "user_id", "os", "gender", "age", *columns).alias("h"))
+
+    every = rows(feed, "action").unionByName(rows(messages, "receiver_id"))
+    version = F.concat_ws("-", F.count("*"), F.sum(F.pmod("h", F.lit(1 << 24))))
+    return every.where("event_date is not null").groupBy("event_date").agg(version.alias("version"))
+
+
+def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Cube figures that differ: event_date, dimension, dimension_value, measure, before, after; a missing row counts as 0."""
+
+    def figures(cube: DataFrame, name: str) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias(name)) for m in MEASURES])
+        return cube.select("event_date", "dimension", "dimension_value", F.inline(cells))
+
+    both = figures(before, "before").unionByName(figures(after, "after"), allowMissingColumns=True)
+    zero = F.lit(0).cast("long")
+    sums = [F.coalesce(F.sum(c), zero).alias(c) for c in ("before", "after")]
+    return both.groupBy("event_date", "dimension", "dimension_value", "measure").agg(*sums).where("before <> after")

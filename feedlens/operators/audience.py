@@ -22,8 +22,7 @@ def user_sessions(feed: DataFrame, messages: DataFrame, pause: str = "30 minutes
     sent = messages.select("user_id", "time", none.alias("views"), none.alias("likes"), F.lit(1).cast("long").alias("messages_sent"))
     moments = views.unionByName(sent).groupBy("user_id", "time")
     moments = moments.agg(*[F.coalesce(F.sum(c), none).alias(c) for c in columns[2:]], F.count("*").alias("actions"))
-    # Session windows end before their gap is over; an action after exactly that pause still belongs to the session.
-    session = F.session_window("time", f"{pause} 1 microsecond")
+    session = F.session_window("time", pause)  # windows that touch are one session, so a pause of exactly that length joins
     return (
         moments.groupBy("user_id", session.alias("_session"))
         .agg(
@@ -79,3 +78,33 @@ def user_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
     state = F.struct(*ATTRIBUTES)
     starts = known.withColumn("_before", F.lag(state).over(own)).where(~F.col("_before").eqNullSafe(state))
     return starts.select("user_id", F.col("day").alias("valid_from"), F.date_sub(F.lead("day").over(own), 1).alias("valid_to"), *ATTRIBUTES)
+
+
+def activity_so_far(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Users and actions from midnight up to every quarter hour of a day, with the users at that time 1 and 7 days before.
+
+    A user counts from their first quarter hour of a day on, so running sums over
+    the day's 96 quarter hours replace distinct counts.
+    """
+    none = F.lit(None).cast("long")
+    rows = feed.select(F.lit("feed").alias("product"), "user_id", "time", C.is_view().cast("long").alias("views"), C.is_like().cast("long").alias("likes"), none.alias("messages_sent"))
+    rows = rows.unionByName(messages.select(F.lit("messenger").alias("product"), "user_id", "time", none.alias("views"), none.alias("likes"), F.lit(1).cast("long").alias("messages_sent")))
+    quarter = F.floor(F.pmod(F.unix_seconds("time"), F.lit(86_400)) / 900).cast("int")
+    counts = ["views", "likes", "messages_sent"]
+    keys = ["product", "day", "quarter"]
+    rows = rows.groupBy("product", C.utc_date("time").alias("day"), "user_id", quarter.alias("quarter")).agg(*[F.sum(c).alias(c) for c in counts])
+    own = Window.partitionBy("product", "day", "user_id").orderBy("quarter")
+    new = (F.row_number().over(own) == 1).cast("long")
+    sums = rows.withColumn("users", new).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("users", *counts)])
+    grid = sums.select("product", "day").distinct().withColumn("quarter", F.explode(F.sequence(F.lit(0), F.lit(95))))
+    so_far = Window.partitionBy("product", "day").orderBy("quarter")
+    zero = F.lit(0).cast("long")
+    of = {"users": F.lit(True), "views": F.col("product") == "feed", "likes": F.col("product") == "feed", "messages_sent": F.col("product") == "messenger"}
+    table = grid.join(sums, keys, "left").select(
+        *keys, *[F.when(counted, F.coalesce(F.sum(c).over(so_far), zero)).alias(c) for c, counted in of.items()]
+    )
+    for days, name in ((1, "users_day_before"), (7, "users_week_before")):
+        earlier = table.select("product", F.date_add("day", days).alias("day"), "quarter", F.col("users").alias(name))
+        table = table.join(earlier, keys, "left")
+    until = F.to_timestamp("day") + F.make_interval(mins=15 * (F.col("quarter") + 1))
+    return table.select("product", "day", until.alias("until_time"), "users", *counts, "users_day_before", "users_week_before")

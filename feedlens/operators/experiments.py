@@ -11,12 +11,20 @@ random state.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedlens.functions import columns as C
 from feedlens.functions import stats
+from feedlens.session import ship_library
+
+ship_library()
 
 ARMS = ("control", "target")
 UNIT_ATTRS = ["os", "gender", "source", "age", "country"]
@@ -252,19 +260,32 @@ def false_positive_share(aa: DataFrame, test_id: int, alpha: float = 0.05) -> Da
     )
 
 
-def poisson_bootstrap(units: DataFrame, n_bootstrap: int = 2000, seed: int = 42) -> DataFrame:
-    """Pooled CTR of each arm under Poisson(1) unit weights, one row per arm and replicate.
+def poisson_bootstrap(units: DataFrame, n_bootstrap: int = 2000, seed: int = 42, keys: tuple[str, ...] = ("arm",)) -> DataFrame:
+    """Pooled CTR under Poisson(1) unit weights, one row per group of ``keys`` and replicate.
 
-    Weights come from a hash of seed, replicate and user, so no row is
-    resampled; partial aggregation folds each task's draws into one row per
-    arm and replicate before the shuffle.
+    Units with equal likes and views are interchangeable, and the weights of n of
+    them add up to a Poisson(n) draw.  So each distinct pair takes one draw per
+    replicate, however many users share it, and a task passes on one row per group
+    and replicate.  Draws depend on the seed, the group and the pair alone.
     """
-    base = _spread(units.select("user_id", "arm", "likes", "views"))
-    draws = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_bootstrap))).alias("replicate"))
-    w = C.poisson1(C.hash_uniform(F.lit(seed), F.col("replicate"), F.col("arm"), F.col("user_id")))
-    weighted = draws.select("arm", "replicate", (w * F.col("likes")).alias("_l"), (w * F.col("views")).alias("_v"))
-    out = weighted.groupBy("arm", "replicate").agg(F.sum("_l").alias("_l"), F.sum("_v").alias("_v"))
-    return out.select("arm", F.col("replicate").cast("int"), C.ratio("_l", "_v").alias("ctr"))
+    pairs = units.groupBy(*keys, "likes", "views").agg(F.count("*").alias("n"))
+    pairs = pairs.withColumn("seed", F.xxhash64(F.lit(seed), *keys, "likes", "views"))
+
+    def replicates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for *group, likes, views, n, own_seed in zip(*(c.to_pylist() for c in batch.columns)):
+                weights = np.random.default_rng(own_seed % 2**64).poisson(n, n_bootstrap)
+                total = sums.setdefault(tuple(group), np.zeros((2, n_bootstrap), np.int64))
+                total += np.outer((likes, views), weights)
+        for group, (likes, views) in sums.items():
+            values = [*([v] * n_bootstrap for v in group), np.arange(1, n_bootstrap + 1), likes, views]
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, arrow.types)], schema=arrow)
+
+    schema = T.StructType([*(pairs.schema[k] for k in keys), *(T.StructField(c, T.LongType()) for c in ("replicate", "likes", "views"))])
+    arrow = to_arrow_schema(schema)
+    drawn = pairs.mapInArrow(replicates, schema).groupBy(*keys, "replicate").agg(F.sum("likes").alias("_l"), F.sum("views").alias("_v"))
+    return drawn.select(*keys, F.col("replicate").cast("int"), C.ratio("_l", "_v").alias("ctr"))
 
 
 def bootstrap_test(replicates: DataFrame) -> DataFrame:

@@ -148,11 +148,14 @@ def age_density(distribution: DataFrame, grid: int = 100, bandwidth_factor: floa
     return stats.kernel_density(distribution, ["product", "gender"], "age", "n", grid, bandwidth_factor)
 
 
-def weekly_lifecycle(feed: DataFrame, as_of: dt.date | str | None = None, weeks: int | None = 8) -> DataFrame:
+def weekly_lifecycle(
+    feed: DataFrame, as_of: dt.date | str | None = None, weeks: int | None = 8, first_days: DataFrame | None = None
+) -> DataFrame:
     """New, retained and lost (negative) users per Sunday-start week.
 
-    A user's first week is the minimum over the whole log (one row per user,
-    combined map-side).  Distinct user-weeks are built only for the weeks
+    A user's first week comes from ``first_days`` (user_id, start_day) if given,
+    else it is the minimum over the whole log (one row per user, combined
+    map-side).  Distinct user-weeks are built only for the weeks
     reported and the week before them; one window per user (at most one row
     per week) marks the neighbouring weeks, then one aggregation per week
     counts.  A row exists for week W only when W and W - 7 days both have
@@ -169,7 +172,10 @@ def weekly_lifecycle(feed: DataFrame, as_of: dt.date | str | None = None, weeks:
         lo = first - dt.timedelta(days=(first.isoweekday() % 7))
         hi = last_sunday - dt.timedelta(days=7)
         rows = feed.where(C.day_range("time", lo - dt.timedelta(days=7), hi + dt.timedelta(days=6)))
-    firsts = feed.groupBy("user_id").agg(F.min(week).alias("_first_week"))
+    if first_days is None:
+        firsts = feed.groupBy("user_id").agg(F.min(week).alias("_first_week"))
+    else:
+        firsts = first_days.select("user_id", C.week_start("start_day").alias("_first_week"))
     user_weeks = rows.select("user_id", week.alias("week")).distinct().join(firsts, on="user_id", how="inner")
     w = Window.partitionBy("user_id").orderBy("week")
     marked = user_weeks.select(

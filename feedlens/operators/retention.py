@@ -19,18 +19,20 @@ from feedlens.functions import columns as C
 SEGMENTS = ("all", "ads", "organic")
 
 
-def cohort_retention(feed: DataFrame, start_from="2025-04-06", start_to="2025-04-12", day_before="2025-04-27") -> DataFrame:
+def cohort_retention(
+    feed: DataFrame, start_from="2025-04-06", start_to="2025-04-12", day_before="2025-04-27", first_days: DataFrame | None = None
+) -> DataFrame:
     """Active members per cohort, day and segment ('all', 'ads', 'organic'), with base and percent.
 
-    Start days come from a per-user minimum over the whole log (combined
-    map-side, one row per user); only the measured days' user-days are
+    Start days come from ``first_days`` (user_id, start_day) if given, else from a
+    per-user minimum over the whole log (combined map-side, one row per user); only the measured days' user-days are
     built and joined to the cohort members.  base is the largest count of
     the cohort and segment over its days; a segment nobody of the cohort is
     in on an active day counts 0.
     """
     first, last = C.as_date(start_from), C.as_date(start_to)
     stop = C.as_date(day_before)
-    cohorts = start_days(feed).where(F.col("start_day").between(C.lit_date(first), C.lit_date(last)))
+    cohorts = (start_days(feed) if first_days is None else first_days).where(F.col("start_day").between(C.lit_date(first), C.lit_date(last)))
     measured = feed.where(C.day_range("time", first, stop - dt.timedelta(days=1)))
     days = measured.groupBy("user_id", C.utc_date("time").alias("day")).agg(
         (F.count_if(F.col("source") == "ads") > 0).alias("ads"),
@@ -85,11 +87,12 @@ def start_days(feed: DataFrame) -> DataFrame:
 
 
 def cohort_engagement(
-    feed: DataFrame, campaign_day="2025-04-08", control_day="2025-04-01", horizon: int = 7, source: str = "ads"
+    feed: DataFrame, campaign_day="2025-04-08", control_day="2025-04-01", horizon: int = 7, source: str = "ads",
+    first_days: DataFrame | None = None,
 ) -> DataFrame:
     """First-days engagement of two cohorts measured on rows of one acquisition source."""
     days = {C.as_date(campaign_day): "campaign-sourced", C.as_date(control_day): "non-campaign control"}
-    members = start_days(feed).where(F.col("start_day").isin(*[C.lit_date(d) for d in days]))
+    members = (start_days(feed) if first_days is None else first_days).where(F.col("start_day").isin(*[C.lit_date(d) for d in days]))
     lo, hi = min(days), max(days) + dt.timedelta(days=horizon)
     measured = feed.where(C.day_range("time", lo, hi) & (F.col("source") == source))
     per_user_day = measured.groupBy("user_id", C.utc_date("time").alias("day")).agg(

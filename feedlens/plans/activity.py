@@ -45,12 +45,61 @@ def _stored_days(spark: SparkSession, target: str, first: dt.date, last: dt.date
     )
 
 
-def stored_cube_days(spark: SparkSession, target: str) -> set[dt.date]:
-    """Days already present in the cube table (a bounded list: one entry per day)."""
-    if not sinks.table_exists(spark, target):
-        return set()
-    rows = spark.read.parquet(target).select(CUBE_PARTITION).distinct().collect()
-    return {r[0] for r in rows}
+def _stale_days(spark: SparkSession, sources: DataFrame, target: str) -> tuple[list[dt.date], list[dt.date]]:
+    """Dates whose rows differ from those that the stored cube was built from, and those of them that it has.
+
+    Bounded lists: one entry per date.
+    """
+    loaded = {}
+    if sinks.table_exists(spark, f"{target}_sources"):
+        loaded = dict(spark.read.schema("version string, event_date date").parquet(f"{target}_sources").select(CUBE_PARTITION, "version").collect())
+    stale = sorted(r.event_date for r in sources.select(CUBE_PARTITION, "version").collect() if loaded.get(r.event_date) != r.version)
+    return stale, [day for day in stale if day in loaded]
+
+
+def _load_days(
+    spark: SparkSession, feed: DataFrame, messages: DataFrame, sources: DataFrame, target: str, days: list[dt.date], reported: list[dt.date]
+) -> None:
+    """Rebuild ``days`` of the cube and note what changes in those ``reported``.
+
+    The notes are written before the cube and the list of loaded sources after it.
+    So a run that stops in between is made up for by the next one: days not yet
+    replaced give the same notes again, and replaced ones leave theirs as they are.
+    """
+    of = F.col(CUBE_PARTITION).isin(*[C.lit_date(d) for d in days])
+    cube = activity.activity_cube(feed, messages, days[0], days[-1]).where(of).persist()
+    versions = sources.where(of)
+    if reported:
+        stored = spark.read.parquet(target).select(cube.columns) if sinks.table_exists(spark, target) else cube.limit(0)
+        of_reported = F.col(CUBE_PARTITION).isin(*[C.lit_date(d) for d in reported])
+        changes = activity.changed_figures(stored.where(of & of_reported), cube.where(of_reported))
+        sinks.write_partitions(changes.join(versions, CUBE_PARTITION), f"{target}_corrections", [CUBE_PARTITION, "version"])
+    sinks.write_partitions(cube, target, [CUBE_PARTITION])
+    sinks.write_partitions(versions, f"{target}_sources", [CUBE_PARTITION])
+    cube.unpersist()
+
+
+CORRECTIONS = "dimension string, dimension_value string, measure string, before long, after long, event_date date, version string"
+
+
+def restate_cube(spark: SparkSession, feed: DataFrame, messages: DataFrame, target: str) -> DataFrame:
+    """Bring the stored cube up to date with the logs and return every figure that changed with a date's last load.
+
+    Only dates with new rows are rebuilt.  The first load of an absent cube
+    publishes figures and corrects none; later, a date that the cube lacked
+    counts as 0 before.
+    """
+    first_load = not sinks.table_exists(spark, f"{target}_sources")
+    sources = activity.day_sources(feed, messages).persist()
+    stale, _ = _stale_days(spark, sources, target)
+    if stale:
+        _load_days(spark, feed, messages, sources, target, stale, [] if first_load else stale)
+    sources.unpersist()
+    if not sinks.table_exists(spark, f"{target}_corrections"):
+        return spark.createDataFrame([], CORRECTIONS).drop("version").select(CUBE_PARTITION, "dimension", "dimension_value", "measure", "before", "after")
+    current = spark.read.schema("version string, event_date date").parquet(f"{target}_sources")
+    corrections = spark.read.schema(CORRECTIONS).parquet(f"{target}_corrections")
+    return corrections.join(current, [CUBE_PARTITION, "version"]).select(CUBE_PARTITION, "dimension", "dimension_value", "measure", "before", "after")
 
 
 def activity_cube_backfill(
@@ -59,28 +108,26 @@ def activity_cube_backfill(
     start: str = "2025-03-02",
     end: str = "2025-05-03",
     target: str | None = None,
-    days_per_job: int | None = None,
+    days_per_job: int = 31,
 ) -> DataFrame:
     """Build the cube for every day of a range, resuming where a stopped run ended.
 
-    Days already stored are skipped.  The missing ones are built in one job that
-    reads the logs once, or in jobs of ``days_per_job`` days.  A job commits whole
-    day partitions, so a stop loses at most the job in flight and a rerun changes
-    nothing.
+    Days whose rows are the ones that the stored cube was built from are skipped;
+    a day with late rows is built again, and what that changes is noted beside the
+    cube (see :func:`restate_cube`).  Each job builds up to ``days_per_job`` days
+    and commits whole day partitions, so a stop loses at most the job in flight
+    and a rerun changes nothing.
     """
     first, last = C.as_date(start), C.as_date(end)
     target = target or cube_path(spark, folder)
-    done = stored_cube_days(spark, target)
-    todo = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    todo = [d for d in todo if d not in done]
-    feed = tables.feed_actions(spark, folder)
-    messages = tables.message_actions(spark, folder)
-    step = days_per_job or len(todo) or 1
-    for i in range(0, len(todo), step):
-        chunk = todo[i : i + step]
-        cube = activity.activity_cube(feed, messages, chunk[0], chunk[-1])
-        cube = cube.where(F.col(CUBE_PARTITION).isin(*[C.lit_date(d) for d in chunk]))
-        sinks.write_partitions(cube, target, [CUBE_PARTITION])
+    span = C.day_range("time", first, last)
+    feed, messages = tables.feed_actions(spark, folder).where(span), tables.message_actions(spark, folder).where(span)
+    sources = activity.day_sources(feed, messages).persist()
+    stale, loaded = _stale_days(spark, sources, target)
+    for i in range(0, len(stale), days_per_job):
+        days = stale[i : i + days_per_job]
+        _load_days(spark, feed, messages, sources, target, days, [d for d in loaded if d in days])
+    sources.unpersist()
     if not sinks.table_exists(spark, target):
         return activity.activity_cube(feed, messages, first, last).limit(0)
     return _stored_days(spark, target, first, last)

@@ -14,6 +14,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "feedlens.output.dir"
 
@@ -78,6 +79,34 @@ def write_partitions(
     )
 
 
+def _publications(path: str) -> str:
+    return f"{path}/publications"
+
+
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that :func:`publish` last completed at ``path``, or None."""
+    if not table_exists(spark, _publications(path)):
+        return None
+    number = spark.read.parquet(_publications(path)).agg(F.max("id")).first()[0]
+    return spark.read.parquet(f"{path}/copy-{number % 2}")
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Replace a whole table and read it back; it may be built from the one it replaces.
+
+    Two copies take turns.  The new one is written beside the current one and
+    counts only once a row in the list of publications says so.  A run that
+    stops before leaves the current table as it was.
+    """
+    spark = df.sparkSession
+    number = 0
+    if table_exists(spark, _publications(path)):
+        number = spark.read.parquet(_publications(path)).agg(F.max("id")).first()[0] + 1
+    df.write.mode("overwrite").parquet(f"{path}/copy-{number % 2}")
+    spark.range(number, number + 1, 1, 1).write.mode("append").parquet(_publications(path))
+    return published(spark, path)
+
+
 def append_new(df: DataFrame, path: str, keys: list[str], partition_cols: list[str] | None = None) -> int:
     """Append the rows of ``df`` whose key is not yet in the table at ``path``.
 

@@ -69,3 +69,21 @@ def test_views_answer_sql(spark, sf001):
     tables.register_views(spark, sf001)
     got = spark.sql("SELECT count(*) AS n FROM feed_actions WHERE action = 'like'").collect()[0].n
     assert got == duckdb_result(sf001, "SELECT count(*) AS n FROM feed_actions WHERE action = 'like'").n[0]
+
+
+def test_late_rows_rebuild_their_days_alone(spark, sf001, scratch):
+    feed, messages = tables.feed_actions(spark, sf001), tables.message_actions(spark, sf001)
+    target = f"{scratch}/restated_cube"
+    late = (F.day("time") == 9) & (F.col("user_id") % 3 == 0)
+
+    def files():
+        return {r.f for r in spark.read.parquet(target).select(F.input_file_name().alias("f")).distinct().collect()}
+
+    assert activity.restate_cube(spark, feed.where(~late), messages.where(~late), target).count() == 0
+    before, old = files(), ops.activity_cube(feed.where(~late), messages.where(~late), "2025-03-02", "2025-05-03")
+    restated = activity.restate_cube(spark, feed, messages, target)
+    new = ops.activity_cube(feed, messages, "2025-03-02", "2025-05-03")
+    assert sorted(restated.collect()) == sorted(ops.changed_figures(old, new).select(restated.columns).collect())
+    assert {f.split("event_date=")[1][:10] for f in files() - before} == {"2025-03-09", "2025-04-09"}
+    assert_matches_sql(spark.read.parquet(target).select(new.columns), sf001, "activity_cube_backfill")
+    assert sorted(activity.restate_cube(spark, feed, messages, target).collect()) == sorted(restated.collect())

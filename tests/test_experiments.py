@@ -271,3 +271,16 @@ def test_linearized_and_summary_agree_with_brute_force(spark, sf001):
             "x",
         ).collect()[0]
         assert summary.loc[(test_id, "t_test_smoothed"), "pvalue"] == pytest.approx(smoothed.p)
+
+
+def test_bootstrap_draws_once_for_equal_users(spark):
+    # 40,000 made-up users share four pairs of likes and views.
+    units = spark.range(40_000).select((F.col("id") % 2).alias("test_id"), F.lit("control").alias("arm"), (F.col("id") % 4).alias("likes"), F.lit(10).alias("views"))
+    replicates = ex.poisson_bootstrap(units, 1000, keys=("test_id", "arm")).toPandas()
+    again = ex.poisson_bootstrap(units.repartition(7), 1000, keys=("test_id", "arm")).toPandas()
+    assert sorted(replicates.itertuples(index=False)) == sorted(again.itertuples(index=False))
+    for test_id, part in replicates.groupby("test_id"):
+        # Likes are test_id or test_id + 2, each for half the users.
+        error = 0.1 / (20_000**0.5)
+        assert abs(part.ctr.mean() - (test_id + 1) / 10) < 5 * error / 1000**0.5
+        assert 0.85 < part.ctr.std() / error < 1.15
