@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions import columns as C
-from feedlens.operators import audience, calendar, reach
+from feedlens.operators import audience, calendar, churn, reach
 from feedlens.sources import sinks, tables
 
 
@@ -101,3 +101,8 @@ def engagement_quantiles(spark: SparkSession, folder: str, first: str = SPAN["fi
     """Quantiles of daily views per active user over every run of whole weeks, by acquisition source."""
     stored = spark.read.parquet(store_daily_engagement(spark, folder, first, last))
     return reach.engagement_quantiles(stored, first, last)
+
+
+def churn_risk(spark: SparkSession, folder: str, as_of: str = "2025-04-27") -> DataFrame:
+    """Each active feed user's risk of staying away in the week from ``as_of`` on."""
+    return churn.churn_risk(*_logs(spark, folder), as_of)
