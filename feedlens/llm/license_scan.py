@@ -24,25 +24,33 @@ HOLDER = r"neither the names? of [a-z0-9 |]{1,200}? ?nor the names of (?:its|the
 ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
 #: What stands around the licence's name in a short notice.
 NOTICE = (
-    r"^(?:.* (?:is|are) )?(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?"
-    r"|(?: see (?:the )?(?:file )?(?:licen[sc]e|copying).*)$"
+    r"^(?:.* (?:is|are) )?(?:dual )?(?:licensed|released|distributed|(?:made )?available) under"
+    r" (?:either (?:of )?)?(?:the |an? )?(?:terms of (?:the |an? )?)?"
+    r"|(?: see (?:the )?(?:file )?(?:licen[sc]e|copying).*| which (?:is available|accompanies) .*| at your option)$"
 )
+#: Lines that name the licence after a tag, behind comment marks if any.
+TAG = r"(?m)(?:spdx-license-identifier|^[^\p{L}\n]*licen[sc]e)\s*:[ \t]*(?=\S)"
+#: Between licences to choose from, but not in "or later".
+CHOICE = r" (?:or|and) (?:the )?(?!later|any later)"
 
 
 def sentence_ids(text: Column, sentences: dict[str, str], lines_end: bool) -> Column:
     """The identifiers of the known sentences in a lower-case text, in order."""
     ends = ENDS + (r"|\n" if lines_end else "")
-    marked = F.regexp_replace(F.regexp_replace(F.translate(text, "|", " "), ends, "|"), "[^a-z0-9|]+", " ")
+    tagged = F.regexp_replace(F.translate(text, "|", " "), TAG, "|licensed under ")
+    marked = F.regexp_replace(F.regexp_replace(tagged, ends, "|"), "[^a-z0-9|]+", " ")
     marked = F.regexp_replace(marked, HOLDER, ANY_HOLDER)
     known = F.create_map(*(F.lit(x) for name, sentence in sentences.items() for x in (sentence, name)))
     short = F.create_map(*(F.lit(x) for name, license in SHORT_NAMES.items() for x in (name, f"under_{license}")))
 
+    nothing = F.array().cast("array<string>")
+
     def identified(s: Column) -> Column:
-        notice = F.when(F.contains(s, F.lit(" under ")), F.try_element_at(short, F.regexp_replace(s, NOTICE, "")))
-        return F.coalesce(F.when(s.isin(*sentences.values()), F.try_element_at(known, s)), notice)
+        names = F.transform(F.split(F.regexp_replace(s, NOTICE, ""), CHOICE), lambda name: F.try_element_at(short, name))
+        notice = F.when(F.contains(s, F.lit(" under ")) & F.forall(names, lambda x: x.isNotNull()), names)
+        return F.coalesce(F.when(s.isin(*sentences.values()), F.array(F.try_element_at(known, s))), notice, nothing)
 
-    found = F.transform(F.transform(F.split(marked, r"\|"), lambda s: F.trim(s)), identified)
-    return F.filter(found, lambda x: x.isNotNull())
+    return F.flatten(F.transform(F.transform(F.split(marked, r"\|"), lambda s: F.trim(s)), identified))
 
 
 def matched_licenses(ids: Column, rules: list[tuple[str, list[str]]]) -> Column:

@@ -63,6 +63,27 @@ SENTENCES = {
     "unlicense": "this is free and unencumbered software released into the public domain",
     "reserved": "all rights reserved",
     "library_free": "this library is free software",
+    "boost_grant": (
+        "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and"
+        " accompanying documentation covered by this license the software to use reproduce display distribute execute and"
+        " transmit the software and to prepare derivative works of the software and to permit third parties to whom the"
+        " software is furnished to do so all subject to the following"
+    ),
+    "zlib_warranty": "this software is provided as is without any express or implied warranty",
+    "zlib_liability": "in no event will the authors be held liable for any damages arising from the use of this software",
+    # Titles of full texts and the lines after them.
+    "apache_title": "apache license",
+    "apache2_date": "version 2 0 january 2004",
+    "gpl_title": "gnu general public license",
+    "lgpl_title": "gnu lesser general public license",
+    "agpl_title": "gnu affero general public license",
+    "gnu2_date": "version 2 june 1991",
+    "gnu21_date": "version 2 1 february 1999",
+    "gnu3_date": "version 3 29 june 2007",
+    "agpl3_date": "version 3 19 november 2007",
+    "epl2_title": "eclipse public license v 2 0",
+    "mpl2_title": "mozilla public license version 2 0",
+    "boost_title": "boost software license version 1 0 august 17th 2003",
 }
 
 _GNU = {
@@ -82,6 +103,22 @@ SHORT_NAMES = {
     **dict.fromkeys(["bsd 3 clause license", "bsd 3 clause", "3 clause bsd license", "new bsd license"], "BSD-3-Clause"),
     **dict.fromkeys(["mozilla public license 2 0", "mozilla public license version 2 0", "mozilla public license v 2 0", "mpl 2 0"], "MPL-2.0"),
 }
+for _name, _spdx, _versions in (("boost software license", "BSL", ("1 0",)), ("eclipse public license", "EPL", ("1 0", "2 0"))):
+    for _version in _versions:
+        _license = f"{_spdx}-{_version.replace(' ', '.')}"
+        SHORT_NAMES[f"{_spdx.lower()} {_version}"] = _license
+        SHORT_NAMES |= dict.fromkeys([f"{_name} {_v}{_version}" for _v in ("", "v ", "v", "version ")], _license)
+SHORT_NAMES |= {"zlib license": "Zlib", "zlib": "Zlib", "unlicense": "Unlicense", "cc0 1 0": "CC0-1.0"}
+
+#: The parts that Creative Commons licences consist of, by their short names.
+_COMMONS = {"by": "attribution", "nc": "noncommercial", "nd": "noderivatives", "sa": "sharealike"}
+for _parts in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd"):
+    _full = " ".join(_COMMONS[x] for x in _parts.split())
+    for _version, _region in (("4 0", "international"), ("3 0", "unported")):
+        _license = f"CC-{_parts.replace(' ', '-').upper()}-{_version.replace(' ', '.')}"
+        for _said in (f"cc {_parts} {_version}", f"creative commons {_full} {_version}", f"creative commons {_full} {_version} {_region}"):
+            SHORT_NAMES[_said] = SHORT_NAMES[f"{_said} license"] = _license
+
 _GNU_RULES = []
 for _short, (_name, _kind, _versions) in _GNU.items():
     for _version in _versions:
@@ -125,6 +162,17 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc_by_sa4"]),
     ("CC-BY-NC-4.0", ["cc_by_nc4"]),
     ("CC0-1.0", ["cc0"]),
+    ("BSL-1.0", ["boost_title"]),
+    ("BSL-1.0", ["boost_grant"]),
+    ("Zlib", ["zlib_warranty", "zlib_liability"]),
+    ("Apache-2.0", ["apache_title", "apache2_date"]),
+    ("GPL-2.0-only", ["gpl_title", "gnu2_date"]),
+    ("GPL-3.0-only", ["gpl_title", "gnu3_date"]),
+    ("LGPL-2.1-only", ["lgpl_title", "gnu21_date"]),
+    ("LGPL-3.0-only", ["lgpl_title", "gnu3_date"]),
+    ("AGPL-3.0-only", ["agpl_title", "agpl3_date"]),
+    ("EPL-2.0", ["epl2_title"]),
+    ("MPL-2.0", ["mpl2_title"]),
     ("Unlicense", ["unlicense"]),
     ("all-rights-reserved", ["reserved"]),
     *((license, [f"under_{license}"]) for license in dict.fromkeys(SHORT_NAMES.values())),

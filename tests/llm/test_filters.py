@@ -172,3 +172,31 @@ def test_languages_of_held_out_texts(spark, make_docs):
     assert language_id.fit_languages(make_docs(ODD)) is None
     assert {r.lang_pred for r in language_id.identify_languages(make_docs(ODD), None).collect()} == {"und"}
     assert language_id.identify_languages(make_docs([]), model).count() == 0
+
+
+def test_tags_choices_titles_and_further_licences(make_docs):
+    notices = [
+        ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]),
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+        ("SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0-or-later"]),
+        ("Name: thing\nLicense: Apache-2.0\nVersion: 3", ["Apache-2.0"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["MIT", "Apache-2.0"]),
+        ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright", ["GPL-3.0-only"]),
+        ("                                 Apache License\n                           Version 2.0, January 2004\n", ["Apache-2.0"]),
+        (
+            "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+            ["CC-BY-NC-ND-4.0"],
+        ),
+        ("Available under the Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+        (
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"
+            " which is available at https://www.eclipse.org/legal/epl-2.0/",
+            ["EPL-2.0"],
+        ),
+        ("We talked about the MIT License and the Apache License, Version 2.0, under an old tree.", []),
+        ("The license: nobody read it. Choose MIT or Apache-2.0 under pressure.", []),
+        ("A driving license: under the mat.", []),
+    ]
+    got = license_scan.scan_licenses(make_docs([(k, text) for k, (text, _) in enumerate(notices)])).collect()
+    assert {r.doc_id: sorted(r.licenses) for r in got} == {k: sorted(licenses) for k, (_, licenses) in enumerate(notices)}
