@@ -19,6 +19,8 @@ from feedlens.llm.license_sentences import RULES, SENTENCES, SHORT_NAMES
 
 #: Punctuation that ends a sentence; not in "v. 2.0", nor before the version in "Free Software Foundation; version 2".
 ENDS = r"[.;:!?]+(?=\s|$)(?!(?<=\bv\.)\s+\d)(?!(?<=software foundation;)\s+(?:either\s+)?version\s)"
+#: All that stands between words, save for single spaces, which can stay.
+BETWEEN = r" *[^a-z0-9| ][^a-z0-9|]*| {2,}"
 #: The clause that names the holder, who can be anyone and end in a full stop ("Inc.").
 HOLDER = r"neither the names? of [a-z0-9 |]{1,200}? ?nor the names of (?:its|their|the) contributors"
 ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
@@ -37,8 +39,10 @@ CHOICE = r" (?:or|and) (?:the )?(?!later|any later)"
 def sentence_ids(text: Column, sentences: dict[str, str], lines_end: bool) -> Column:
     """The identifiers of the known sentences in a lower-case text, in order."""
     ends = ENDS + (r"|\n" if lines_end else "")
-    tagged = F.regexp_replace(F.translate(text, "|", " "), TAG, "|licensed under ")
-    marked = F.regexp_replace(F.regexp_replace(tagged, ends, "|"), "[^a-z0-9|]+", " ")
+    plain = F.translate(text, "|", " ")
+    named = F.contains(plain, F.lit("license")) | F.contains(plain, F.lit("licence"))
+    tagged = F.when(named, F.regexp_replace(plain, TAG, "|licensed under ")).otherwise(plain)
+    marked = F.regexp_replace(F.regexp_replace(tagged, ends, "|"), BETWEEN, " ")
     marked = F.regexp_replace(marked, HOLDER, ANY_HOLDER)
     known = F.create_map(*(F.lit(x) for name, sentence in sentences.items() for x in (sentence, name)))
     short = F.create_map(*(F.lit(x) for name, license in SHORT_NAMES.items() for x in (name, f"under_{license}")))
