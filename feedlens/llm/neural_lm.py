@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -191,8 +191,12 @@ class Stream:
 
 def collect_vocabulary(counts: DataFrame, texts: int, held: int = HELD_WORDS) -> Vocabulary:
     """The vocabulary from a table of word counts; at most ``held`` words come to the driver."""
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(held).toArrow()
+    # By the binary digits of their counts, so that only words near the top are sorted and gathered.
+    digits = F.length(F.bin("n"))
+    by_digits = counts.groupBy(digits.alias("digits")).agg(F.sum("n"), F.count("*")).orderBy(F.desc("digits")).collect()
+    total, distinct = (sum(row[i] for row in by_digits) for i in (1, 2))
+    least = next((row.digits for row, n in zip(by_digits, accumulate(row[2] for row in by_digits)) if n >= held), 0)
+    top = counts.where(digits >= least).orderBy(F.desc("n"), "word").limit(held).toArrow()
     order = np.lexsort((np.arange(len(top)), -np.asarray(top["n"], np.int64)))
     words = top["word"].to_pylist()
     return Vocabulary([bytes(words[i]) for i in order], np.asarray(top["n"], np.int64)[order], texts, total, distinct)
