@@ -212,7 +212,7 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
-def _numbered(units: DataFrame, seed: int, groups: int = 64) -> DataFrame:
+def _numbered(units: DataFrame, seed: int, groups: int = 64, columns: tuple[str, ...] = ("ctr",)) -> DataFrame:
     """Number the units of each arm from 0 (``position``) in the order of a hash, without sorting an arm in one task."""
     order = F.xxhash64(F.lit(seed), "user_id")
     rows = units.withColumn("_order", order).withColumn("_group", F.pmod("_order", F.lit(groups)))
@@ -221,7 +221,7 @@ def _numbered(units: DataFrame, seed: int, groups: int = 64) -> DataFrame:
     starts = sizes.select("arm", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     inside = Window.partitionBy("arm", "_group").orderBy("_order", "user_id")
     placed = rows.withColumn("_row", F.row_number().over(inside)).join(F.broadcast(starts), ["arm", "_group"])
-    return placed.select("arm", "ctr", (F.col("_start") + F.col("_row") - 1).alias("position"))
+    return placed.select("arm", *columns, (F.col("_start") + F.col("_row") - 1).alias("position"))
 
 
 def aa_test(units: DataFrame, iterations: int = 10_000, sample_size: int = 500, seed: int = 42) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import experiments as ex
+from feedlens.operators import sensitivity
 from feedlens.sources import sinks, tables
 
 
@@ -84,6 +85,11 @@ def false_positive_share(
     return ex.false_positive_share(aa_test(spark, folder, test_id, iterations, sample_size), test_id, alpha)
 
 
+def test_sensitivity(spark: SparkSession, folder: str, test_id: int = 101, iterations: int = 1000) -> DataFrame:
+    """How often each test method finds a true lift, from samples of an A/A test's users."""
+    return sensitivity.test_sensitivity(_units(spark, folder, test_id, reused=True), iterations=iterations)
+
+
 def poisson_bootstrap(spark: SparkSession, folder: str, test_id: int = 102, n_bootstrap: int = 2000, seed: int = 42) -> DataFrame:
     return ex.poisson_bootstrap(_units(spark, folder, test_id), n_bootstrap, seed)
 
