@@ -3,7 +3,7 @@
 Menus, footers and notices repeat on page after page of a host.  A line is
 common when more of the host's documents hold it than a limit allows.  The limit
 is the same for every host: a menu on some pages of a huge one is still a menu.
-Common lines count as removed, and a document that keeps too little is rejected.
+Common lines are removed, and a document that keeps too little is rejected.
 
 Copies of one text count once: they say nothing about its lines, and
 deduplication deals with them.
@@ -78,9 +78,10 @@ def quality_verdicts(
     """One row per document with its counts and the verdict.
 
     doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    n_common_words (words in common lines), base_failed and kept.  A null text
-    has no words and fails; rows with a null host form one host; every row is
-    judged by its own text, whatever its id.
+    n_common_words (words in common lines), common_lines (hashes of these lines,
+    for :func:`without_lines`; null if none), base_failed and kept.  A null text has
+    no words and fails; rows with a null host form one host; every row is judged by
+    its own text, whatever its id.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(host_column).alias("host"), text_of(text_column).alias("text"))
     split = rows.select("doc_id", "host", "text", words_of(F.col("text")).alias("words"))
@@ -111,17 +112,27 @@ def quality_verdicts(
     )
 
 
+def plain(text: Column) -> Column:
+    """Text in lower case with single spaces, its line ends kept."""
+    return F.regexp_replace(F.translate(F.lower(text), SPACES.replace("\n", ""), " " * 5), "  +", " ")
+
+
 def hashed_lines(text: Column) -> Column:
     """Hash and number of words of each line that has any, in lower case with single spaces."""
-    spaced = F.regexp_replace(F.translate(F.lower(text), SPACES.replace("\n", ""), " " * 5), "  +", " ")
-    lines = F.filter(F.transform(F.split(spaced, "\n"), lambda x: F.trim(x)), lambda x: x != "")
+    lines = F.filter(F.transform(F.split(plain(text), "\n"), lambda x: F.trim(x)), lambda x: x != "")
     return F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line"), F.size(F.split(x, " ")).alias("words")))
 
 
+def without_lines(text: Column, hashes: Column) -> Column:
+    """The text without the lines that ``hashes`` names; all of it, unchanged, where that is null."""
+    kept = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(hashes, F.xxhash64(F.trim(plain(x)))))
+    return F.when(hashes.isNull(), text).otherwise(F.array_join(kept, "\n"))
+
+
 def common_line_words(rows: DataFrame, line_limit: int) -> DataFrame:
-    """Rows (``row``) with common lines and the number of words in them (``n_common_words``)."""
+    """Rows (``row``) with common lines, the words in them (``n_common_words``) and their hashes (``common_lines``)."""
     lines = rows.select("row", "host", "copy", F.inline("lines"))
     texts = lines.groupBy("host", "line", "copy").count().groupBy("host", "line").count()
     common = texts.where(F.col("count") > line_limit)
     found = lines.alias("a").join(common.alias("b"), F.expr("a.line = b.line and a.host <=> b.host"), "left_semi")
-    return found.groupBy("row").agg(F.sum("words").alias("n_common_words"))
+    return found.groupBy("row").agg(F.sum("words").alias("n_common_words"), F.collect_set("line").alias("common_lines"))

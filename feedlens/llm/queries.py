@@ -109,7 +109,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word and line statistics of every document and the verdict of the quality rules."""
-    return line_quality.quality_verdicts(read_table(spark, folder, "documents"))
+    return line_quality.quality_verdicts(read_table(spark, folder, "documents")).drop("common_lines")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ labelled pages, so their shares are shrunk.  A level's prior is a beta
 distribution around the share of the level above (suffix, registered domain,
 host), and its weight comes from how much the level's members differ in truth.
 A host is blocked only if even the upper bound of its posterior is low: when in
-doubt, pages stay.
+doubt, pages stay.  Hosts without labelled pages are judged by what their
+registered domain, or else their suffix, lets one expect of a new member.
 """
 
 from __future__ import annotations
@@ -25,6 +26,12 @@ PRIOR_PAGES = (2.0, 1000.0)
 
 LEVELS = ("suffix", "domain", "host")
 
+#: Common suffixes of two labels, below which domains are registered.
+TWO_LABEL_SUFFIXES = (
+    "ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn",
+    "com.hk", "com.mx", "com.sg", "com.tr", "com.tw", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk",
+)
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; else empty."""
@@ -51,7 +58,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def with_levels(hosts: DataFrame, suffixes: tuple[str, ...] = ()) -> DataFrame:
+def with_levels(hosts: DataFrame, suffixes: tuple[str, ...] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """Add ``suffix`` and ``domain`` to ``host``.
 
     The suffix is the last label, or the last two if ``suffixes`` has them
@@ -68,12 +75,12 @@ def with_levels(hosts: DataFrame, suffixes: tuple[str, ...] = ()) -> DataFrame:
     return hosts.withColumn("suffix", last(length)).withColumn("domain", last(length + 1))
 
 
-def host_reputation(outcomes: DataFrame, suffixes: tuple[str, ...] = ()) -> DataFrame:
-    """Posterior of each host's share of good pages.
+def reputations(outcomes: DataFrame, suffixes: tuple[str, ...] = TWO_LABEL_SUFFIXES) -> dict[str, DataFrame]:
+    """Posteriors of the share of good pages: of each ``host``, and of a new member of each ``domain`` and ``suffix``.
 
     ``outcomes`` has a row per labelled page: host and good (boolean; null rows
-    don't count).  Returns host, pages, good_pages, share (the posterior's mean)
-    and upper_share (its upper bound).
+    don't count).  Each table has its level's name, share (the posterior's mean)
+    and upper_share (its upper bound); that of the hosts also pages and good_pages.
     """
     hosts = outcomes.where("good is not null").groupBy("host")
     hosts = with_levels(hosts.agg(F.count("*").alias("pages"), F.sum(F.col("good").cast("long")).alias("good_pages")), suffixes)
@@ -81,13 +88,18 @@ def host_reputation(outcomes: DataFrame, suffixes: tuple[str, ...] = ()) -> Data
     hosts = hosts.withColumn("web", F.lit("web"))
     web = hosts.groupBy("web").agg(((F.sum("good_pages") + 1) / (F.sum("pages") + 2)).alias("prior"))
     above, key = hosts.join(F.broadcast(web.withColumn("doubt", F.lit(0.0))), "web"), ["web"]
+    upper = F.least(F.col("share") + BOUND_DEVIATIONS * F.sqrt("doubt"), F.lit(1.0)).alias("upper_share")
+    found = {}
     for level in LEVELS:
-        key = [*key, level]
+        parent, key = key, [*key, level]
         groups = above.groupBy(*key).agg(
             F.sum("pages").alias("n"), F.sum("good_pages").alias("k"), F.first("prior").alias("prior"), F.first("doubt").alias("doubt")
         )
-        weights = groups.groupBy(*key[:-1]).agg(_prior_pages().alias("weight"))
-        groups = groups.join(weights, key[:-1])
+        weights = groups.groupBy(*parent).agg(_prior_pages().alias("weight"), F.first("prior").alias("share"), F.first("doubt").alias("doubt"))
+        # Nothing is known of a new member but the prior, so its doubt is the prior's spread and the level's own.
+        spread = F.col("share") * (1 - F.col("share")) / (F.col("weight") + 1)
+        found[parent[-1]] = weights.withColumn("doubt", spread + F.col("doubt")).select(parent[-1], "share", upper)
+        groups = groups.join(weights.select(*parent, "weight"), parent)
         a = F.col("k") + F.col("prior") * F.col("weight")
         total = F.col("n") + F.col("weight")
         groups = groups.select(*key, "n", "k", (a / total).alias("share"), total.alias("total"), (F.col("weight") / total).alias("lent"), "doubt")
@@ -95,9 +107,23 @@ def host_reputation(outcomes: DataFrame, suffixes: tuple[str, ...] = ()) -> Data
         variance = F.col("share") * (1 - F.col("share")) / (F.col("total") + 1) + F.pow("lent", F.lit(2)) * F.col("doubt")
         groups = groups.withColumn("doubt", variance)
         if level != LEVELS[-1]:
-            above = above.drop("prior", "doubt").join(groups.select(*key, F.col("share").alias("prior"), "doubt"), key)
-    upper = F.least(F.col("share") + BOUND_DEVIATIONS * F.sqrt("doubt"), F.lit(1.0))
-    return groups.select("host", F.col("n").alias("pages"), F.col("k").alias("good_pages"), "share", upper.alias("upper_share"))
+            above = saved(above.drop("prior", "doubt").join(groups.select(*key, F.col("share").alias("prior"), "doubt"), key))
+    found["host"] = groups.select("host", F.col("n").alias("pages"), F.col("k").alias("good_pages"), "share", upper)
+    return {level: found[level] for level in LEVELS}
+
+
+def host_reputation(outcomes: DataFrame, suffixes: tuple[str, ...] = TWO_LABEL_SUFFIXES) -> DataFrame:
+    """Posterior of each labelled host's share of good pages: host, pages, good_pages, share and upper_share."""
+    return reputations(outcomes, suffixes)["host"]
+
+
+def expected_shares(hosts: DataFrame, outcomes: DataFrame, suffixes: tuple[str, ...] = TWO_LABEL_SUFFIXES) -> DataFrame:
+    """``upper_share`` of each ``host``: its own, or else a new member's of its domain, or else of its suffix, or null."""
+    known = reputations(outcomes, suffixes)
+    hosts = with_levels(hosts.select("host").distinct(), suffixes)
+    for level in LEVELS:
+        hosts = hosts.join(known[level].select(level, F.col("upper_share").alias(f"{level}_share")), level, "left")
+    return hosts.select("host", F.coalesce("host_share", "domain_share", "suffix_share").alias("upper_share"))
 
 
 def _prior_pages() -> Column:
@@ -122,17 +148,18 @@ def filter_urls(
     id_column: str = "page_id",
     url_column: str = "url",
     least_share: float = LEAST_SHARE,
-    suffixes: tuple[str, ...] = (),
+    suffixes: tuple[str, ...] = TWO_LABEL_SUFFIXES,
 ) -> DataFrame:
     """Judge every page: page_id, host, path, rule, verdict and the host's upper_share.
 
     ``rules`` maps a rule to ``allow`` or ``block``.  Without a rule the host's
-    reputation decides; hosts without labelled pages are allowed.  A null url, or
-    one without ``://``, has empty host and path.
+    reputation decides, for new hosts their domain's or suffix's; pages are allowed
+    where nothing is known.  A null url, or one without ``://``, has empty host and
+    path.  Repeated rows are judged alike; without pages the result is empty.
     """
     judged = pages.select(F.col(id_column).alias("page_id"), host_of(F.col(url_column)).alias("host"), path_of(F.col(url_column)).alias("path"))
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    reputation = host_reputation(outcomes, suffixes).select("host", "upper_share")
+    reputation = expected_shares(judged, outcomes, suffixes)
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         by_rule = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(by_rule)

@@ -141,6 +141,49 @@ def test_url_rules_and_reputation(spark):
     assert url_filter.filter_urls(pages, outcomes.limit(0), {}).where("verdict = 'block'").count() == 0
 
 
+def test_new_hosts_are_judged_by_domain_or_suffix(spark):
+    # Made-up sites: all of bad.co.uk's hosts are bad, and so are all domains below .zip.
+    rows = [(f"h{k}.bad.co.uk", False) for k in range(50) for _ in range(3)] + [(f"h{k}.fine.co.uk", True) for k in range(50) for _ in range(3)]
+    rows += [(f"site{k}.zip", False) for k in range(50) for _ in range(3)] + [("good.org", True)] * 20
+    outcomes = spark.createDataFrame(rows, "host string, good boolean")
+    verdicts = {"new.bad.co.uk": "block", "new.fine.co.uk": "allow", "other.co.uk": "allow", "new.zip": "block", "new.example": "allow", "h1.fine.co.uk": "allow"}
+    pages = spark.createDataFrame([(k, f"http://{host}/") for k, host in enumerate(verdicts)] * 2, "page_id long, url string")
+    got = url_filter.filter_urls(pages, outcomes, {}).collect()
+    assert len(got) == 2 * len(verdicts) and {r.host: r.verdict for r in got} == verdicts
+    assert url_filter.filter_urls(pages.limit(0), outcomes, {}).count() == 0
+
+
+def test_posteriors_equal_a_plain_calculation(spark):
+    pages = {"a.x.org": (9, 2), "b.x.org": (5, 5), "c.y.org": (7, 1), "d.z.net": (4, 4), "e.z.net": (30, 3)}
+    rows = [(host, k < good) for host, (n, good) in pages.items() for k in range(n)]
+
+    def sums(members):
+        return tuple(map(sum, zip(*members)))
+
+    def weight(members, p):
+        spread = sum((k - n * p) ** 2 - n * p * (1 - p) for n, k in members)
+        possible = sum(n * (n - 1) * p * (1 - p) for n, _ in members)
+        return min(max(possible / spread - 1, 2), 1000) if spread > 0 else 1000
+
+    n, k = sums(pages.values())
+    known = {"": ((k + 1) / (n + 2), 0.0)}
+    for depth in (1, 2, 3):
+        members = {}
+        for host, counts in pages.items():
+            members.setdefault(".".join(host.split(".")[-depth:]), []).append(counts)
+        members, above = {name: sums(m) for name, m in members.items()}, known
+        known = {}
+        for name, (n, k) in members.items():
+            parent = name.partition(".")[2]
+            p, doubt = above[parent]
+            w = weight([m for other, m in members.items() if other.partition(".")[2] == parent], p)
+            share = (k + p * w) / (n + w)
+            known[name] = share, share * (1 - share) / (n + w + 1) + (w / (n + w)) ** 2 * doubt
+    for r in url_filter.host_reputation(spark.createDataFrame(rows, "host string, good boolean")).collect():
+        share, doubt = known[r.host]
+        assert abs(r.share - share) < 1e-9 and abs(r.upper_share - min(share + 1.64 * doubt**0.5, 1)) < 1e-9
+
+
 def test_page_outcomes(spark):
     text = "plain words in a row " * 10
     html = [f"<html><script>x {text}</script><p>short</p></html>", f"<p>{text}</p>", f"<p>{text.replace(' ', '%% ')}</p>", None, ""]

@@ -67,3 +67,14 @@ def test_documents_keep_columns_with_any_name(spark, make_docs, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))
         assert sorted(map(tuple, docs.collect()), key=repr) == expected
+
+
+def test_common_lines_leave_kept_documents(spark, make_docs):
+    menu = "Home |  About | CONTACT"
+    rows = [(k, f"{sentence(k, 70)}\n{menu if k % 2 else menu.lower()}\t\n\n{sentence(k + 100, 20)}") for k in range(25)]
+    other = [(50, f"{sentence(50, 70)}\n{menu}")]
+    docs = make_docs(rows).unionByName(make_docs(other, source="elsewhere")).withColumn("n_chars", F.length("text"))
+    kept = {r.doc_id: r for r in corpus_pipeline.good_quality(spark, docs, "").collect()}
+    want = {k: f"{sentence(k, 70)}\n\n{sentence(k + 100, 20)}" for k in range(25)} | dict(other)
+    assert {k: r.text for k, r in kept.items()} == want
+    assert all(r.n_chars == len(r.text) for r in kept.values())
