@@ -47,10 +47,21 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break the quality rules or hold little besides their host's common lines."""
+    """Drop documents that break the quality rules, and their host's common lines from the others.
+
+    A column ``n_chars`` follows the text.
+    """
     rows, row = _numbered(docs)
-    rejected = line_quality.quality_verdicts(rows, id_column=row).where(~F.col("kept")).select(F.col("doc_id").alias(row))
-    return rows.join(rejected, row, "left_anti").select(*docs.columns)
+    change = _unused(rows, "change")
+    verdicts = line_quality.quality_verdicts(rows, id_column=row).where(~F.col("kept") | F.col("common_lines").isNotNull())
+    changes = verdicts.select(F.col("doc_id").alias(row), F.struct("kept", "common_lines").alias(change))
+    kept = rows.join(changes, row, "left").where(F.coalesce(F.col(change)["kept"], F.lit(True)))
+    lines = F.col(change)["common_lines"]
+    kept = kept.withColumn("text", line_quality.without_lines(F.col("text"), lines))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        kept = kept.withColumn("n_chars", F.when(lines.isNull(), F.col("n_chars")).otherwise(length))
+    return kept.select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
