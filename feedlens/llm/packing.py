@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.common import saved, slices, text_of
-from feedlens.llm.encoding import encoder, share_tokenizer
+from feedlens.llm.encoding import ENCODED_BYTES, encoder, share_tokenizer
 
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 1024
@@ -82,7 +82,7 @@ def token_pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(shared)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), own.encode(batch.column("text").to_pylist())):
                 ids += end

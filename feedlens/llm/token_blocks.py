@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.common import slices, text_of
-from feedlens.llm.encoding import encoder, share_tokenizer
+from feedlens.llm.encoding import ENCODED_BYTES, encoder, share_tokenizer
 
 #: A block ends with the document that brings it to this many tokens.
 BLOCK_TOKENS = 16_384
@@ -104,7 +104,7 @@ def write_token_blocks(
             row = [part, block, start, [i for i, _ in held], [len(ids) // 4 for _, ids in held], *pack(values)]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, BLOCK_ARROW)], schema=BLOCK_ARROW)
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), own.encode(batch.column("text").to_pylist())):
                 held.append((doc_id, ids + end))
                 size += len(ids) // 4 + 1

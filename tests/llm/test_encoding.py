@@ -39,6 +39,27 @@ def test_words_encode_like_whole_texts(encoder, texts):
     assert [array("I", x).tolist() for x in own.encode(texts)] == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
 
 
+@settings(max_examples=150, deadline=None)
+@given(texts=st.lists(st.text(st.sampled_from("aé.\n\n  \r\x1c\x85\xa0\u1680\u2003\u2028\u3000\u3042ſ"), max_size=12), max_size=6))
+def test_white_space_of_any_kind_encodes_like_whole_texts(encoder, texts):
+    own, library = encoder
+    assert [array("I", x).tolist() for x in own.encode(texts)] == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_a_word_is_looked_up_once_for_all_texts(encoder):
+    own, _ = encoder
+    asked = []
+
+    class Counted(dict):
+        def get(self, word):
+            asked.append(word)
+            return super().get(word)
+
+    own.memory = Counted(own.memory)
+    own.encode(["so is this and so is that.\nso is it"] * 50)
+    assert len(asked) == len(set(asked))
+
+
 def test_decodes_like_the_library(encoder):
     own, library = encoder
     ids = library.encode("Some text, with <|endoftext|> and é.", add_special_tokens=False).ids
