@@ -71,3 +71,16 @@ def test_stream_landing_resumes_exactly_once(spark, sf001, scratch):
     assert_matches_sql(out, sf001, "stream_feed_ingest")
     again = streaming.stream_feed_ingest(spark, folder, **kw)
     assert again.count() == out.count()
+
+
+def test_stream_landing_writes_days_side_by_side(spark, sf001, scratch):
+    before = spark.conf.get(streaming.OPEN_FILES_CONF)
+    queries = streaming.start_feed_landing(spark, sf001, *(f"{scratch}/side_by_side_{k}" for k in ("rows", "rejects", "progress")))
+    allowed = int(spark.conf.get(streaming.OPEN_FILES_CONF))
+    for query in queries:
+        query.awaitTermination()
+    landed = spark.read.parquet(f"{scratch}/side_by_side_rows")
+    assert landed.select("event_date").distinct().count() < allowed  # else a task would sort its rows by day first
+    spark.conf.set(streaming.OPEN_FILES_CONF, before)
+    streaming.stream_feed_ingest(spark, sf001, *(f"{scratch}/restored_{k}" for k in ("rows", "rejects", "progress")))
+    assert spark.conf.get(streaming.OPEN_FILES_CONF) == before
